@@ -77,3 +77,22 @@ def utc_day_key(instant: Column | str) -> Column:
     """yyyymmdd of an instant (TIMESTAMP) on the UTC calendar."""
     d = F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / 86400000000).cast("int"))
     return day_key(d)
+
+
+def instant_from_wall_clock(ts: Column | str) -> Column:
+    """The instant (TIMESTAMP) whose UTC wall clock is the given TIMESTAMP_NTZ."""
+    return F.timestamp_micros(epoch_micros_ntz(ts))
+
+
+def with_instant(df, name: str):
+    """Make column ``name`` a TIMESTAMP instant.
+
+    Files that store times without a zone are read as TIMESTAMP_NTZ; those
+    wall-clock times are UTC and become instants here, independent of the
+    session time zone.
+    """
+    from pyspark.sql.types import TimestampNTZType
+
+    if isinstance(df.schema[name].dataType, TimestampNTZType):
+        return df.withColumn(name, instant_from_wall_clock(name))
+    return df

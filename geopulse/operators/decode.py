@@ -1,11 +1,12 @@
 """Decode JSON message lines into typed messages, or reject them with a reason.
 
-Each line is parsed once into a VARIANT; every field is then looked up and
-type-checked inside generated code. A line is a message when it is a JSON
+Each line is parsed once into a VARIANT; every field is then looked up once
+and type-checked inside generated code. A line is a message when it is a JSON
 object whose ``state`` and ``county`` are strings and whose ``timestamp`` is
 six integers forming a real date-time (second 60 is read as 59). Both wire
 shapes are accepted: bulk files spell the sender ``senderID``, live traffic
-``sender_id``. Rejected lines keep the raw text and get one reason:
+``sender_id``. Number fields that are missing or not integers become NULL.
+Rejected lines keep the raw text and get one reason:
 
 * ``malformed``: not a JSON object, or a ``timestamp`` that is present but not
   an array;
@@ -21,32 +22,26 @@ from pyspark.sql import functions as F
 
 from geopulse.schema import BAD_TIMESTAMP, MALFORMED, MISSING_LOCATION
 
-_J = "_gp_json"
+# Wire fields looked up in every line.
+_FIELDS = ("state", "county", "timestamp", "rank", "creatorID", "messageID", "senderID", "sender_id", "message")
+_JSON_SPACE = " \t\r\n"
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get({_J}, '$.{name}')")
+def _f(name: str) -> str:
+    return f"_gp_f_{name}"
 
 
-def _typed(name: str, kind: str, target: str) -> Column:
-    """Field ``name`` as ``target`` when its JSON type is ``kind``, else NULL."""
-    v = _field(name)
-    return F.when(F.schema_of_variant(v).eqNullSafe(kind), F.try_variant_get(v, "$", target))
-
+def _k(name: str) -> str:
+    return f"_gp_k_{name}"
 
-def _string(name: str) -> Column:
-    return _typed(name, "STRING", "string")
 
-
-def _integer(name: str, target: str = "bigint") -> Column:
-    return _typed(name, "BIGINT", target)
+def _typed(name: str, kind: str, target: str) -> Column:
+    """Field ``name`` as ``target`` when its JSON type is ``kind``, else NULL."""
+    return F.when(F.col(_k(name)).eqNullSafe(kind), F.try_variant_get(F.col(_f(name)), "$", target))
 
 
 def _timestamp() -> Column:
-    t = _field("timestamp")
-    parts = F.when(
-        F.schema_of_variant(t).eqNullSafe("ARRAY<BIGINT>"), F.try_variant_get(t, "$", "array<int>")
-    )
+    parts = F.col("_gp_parts")
     sec = F.get(parts, 5)
     sec = F.when(sec == 60, F.lit(59)).otherwise(sec)
     return F.when(
@@ -57,45 +52,57 @@ def _timestamp() -> Column:
     )
 
 
-def _reason(value: Column) -> Column:
-    j = F.col(_J)
-    is_object = j.isNotNull() & F.ltrim(value, F.lit(" \t\r\n")).startswith("{")
-    t = _field("timestamp")
-    t_present = t.isNotNull() & ~F.is_variant_null(t)
-    t_array = F.coalesce(F.schema_of_variant(t).startswith("ARRAY"), F.lit(False))
-    located = F.schema_of_variant(_field("state")).eqNullSafe("STRING") & F.schema_of_variant(
-        _field("county")
-    ).eqNullSafe("STRING")
-    return (
-        F.when(~is_object | (t_present & ~t_array), F.lit(MALFORMED))
-        .when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP))
-        .when(~located, F.lit(MISSING_LOCATION))
-    )
-
-
 def classify(lines: DataFrame, value_col: str = "value", live_sender_first: bool = False) -> DataFrame:
     """Add the message columns and ``reason`` (NULL for a valid message).
 
     ``sender_id`` takes ``senderID`` and falls back to ``sender_id``; with
     ``live_sender_first`` the order is reversed, as for topic records.
+
+    The parse and the field lookups are produced by generators (one row in,
+    one row out). Filters on the result, such as ``reason IS NULL``, cannot be
+    pushed below a generator, so each line is parsed exactly once instead of
+    once per reference in a pushed-down predicate.
     """
     value = F.col(value_col)
-    senders = [_integer("senderID"), _integer("sender_id")]
+    j = F.col("_gp_json")
+    parsed = lines.select("*", F.explode(F.array(F.try_parse_json(value))).alias("_gp_json"))
+
+    def field(n: str) -> Column:
+        return F.expr(f"variant_get(_gp_json, '$.{n}')")
+
+    ts_kind = F.schema_of_variant(field("timestamp"))
+    looked_up = F.struct(
+        (j.isNotNull() & F.ltrim(value, F.lit(_JSON_SPACE)).startswith("{")).alias("_gp_object"),
+        *[field(n).alias(_f(n)) for n in _FIELDS],
+        *[F.schema_of_variant(field(n)).alias(_k(n)) for n in _FIELDS],
+        F.when(ts_kind.eqNullSafe("ARRAY<BIGINT>"), F.try_variant_get(field("timestamp"), "$", "array<int>")).alias(
+            "_gp_parts"
+        ),
+    )
+    staged = parsed.select("*", F.inline(F.array(looked_up))).drop("_gp_json")
+    ts_present = F.col(_f("timestamp")).isNotNull() & ~F.col(_k("timestamp")).eqNullSafe("VOID")
+    senders = [_typed("senderID", "BIGINT", "bigint"), _typed("sender_id", "BIGINT", "bigint")]
     if live_sender_first:
         senders.reverse()
-    parsed = lines.withColumn(_J, F.try_parse_json(value))
-    typed = parsed.select(
+    typed = staged.select(
         "*",
-        _string("state").alias("state"),
-        _string("county").alias("county"),
+        _typed("state", "STRING", "string").alias("state"),
+        _typed("county", "STRING", "string").alias("county"),
         _timestamp().alias("ts"),
-        _integer("rank", "int").alias("rank"),
-        _integer("creatorID").alias("creator_id"),
-        _integer("messageID").alias("message_id"),
+        _typed("rank", "BIGINT", "int").alias("rank"),
+        _typed("creatorID", "BIGINT", "bigint").alias("creator_id"),
+        _typed("messageID", "BIGINT", "bigint").alias("message_id"),
         F.coalesce(*senders).alias("sender_id"),
-        _string("message").alias("message"),
+        _typed("message", "STRING", "string").alias("message"),
+    )
+    ts_array = F.coalesce(F.col(_k("timestamp")).startswith("ARRAY"), F.lit(False))
+    reason = (
+        F.when(~F.col("_gp_object") | (ts_present & ~ts_array), F.lit(MALFORMED))
+        .when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("state").isNull() | F.col("county").isNull(), F.lit(MISSING_LOCATION))
     )
-    return typed.withColumn("reason", _reason(value)).drop(_J)
+    helpers = [c for c in typed.columns if c.startswith("_gp_")]
+    return typed.withColumn("reason", reason).drop(*helpers)
 
 
 def valid_messages(classified: DataFrame) -> DataFrame:
@@ -111,4 +118,3 @@ def rejected_lines(classified: DataFrame, keep: tuple[str, ...] = ("file_path",
 def decode_messages(lines: DataFrame, value_col: str = "value", live_sender_first: bool = False) -> DataFrame:
     """Valid messages of a line frame; other input columns are kept."""
     return valid_messages(classify(lines, value_col, live_sender_first))
-

@@ -147,10 +147,14 @@ def period_counts(spark: SparkSession, tables_dir: str, paths: list[str] | None
 # Reference SQL (DuckDB dialect) over the same tables registered as views.
 # CLASSIFIED_LINES_SQL states the decoding rules independently of the Spark
 # decoder; the query-specific statements below build on it.
-CLASSIFIED_LINES_SQL = """
+def classified_lines_sql(where: str) -> str:
+    """Reference SQL that classifies the message lines matching ``where``."""
+    return _CLASSIFY_TEMPLATE.replace("{where}", where)
+
+
+_CLASSIFY_TEMPLATE = """
 WITH src AS (
-  SELECT file_path, value, file_time FROM message_lines
-  WHERE file_path LIKE 'history/%' AND file_path NOT LIKE '%._COPYING_'
+  SELECT file_path, value, file_time FROM message_lines WHERE {where}
 ),
 typed AS (
   SELECT *,
@@ -202,20 +206,30 @@ classified AS (
 ),
 messages AS (
   SELECT *, (year(ts) * 100 + month(ts))::INT AS month FROM classified WHERE reason IS NULL
+),
+daily AS (
+  SELECT state, county, (year(ts) * 10000 + month(ts) * 100 + day(ts))::INT AS date, count(*)::BIGINT AS count
+  FROM messages GROUP BY ALL
+),
+monthly AS (
+  SELECT state, county, month AS date, count(*)::BIGINT AS count FROM messages GROUP BY ALL
 )
 """
 
+CLASSIFIED_LINES_SQL = classified_lines_sql(
+    "file_path LIKE 'history/%' AND file_path NOT LIKE '%._COPYING_'"
+)
+
 MESSAGE_REJECTS_SQL = CLASSIFIED_LINES_SQL + """
 SELECT file_path, value, reason FROM classified WHERE reason IS NOT NULL
 """
 
 DAILY_VIEW_SQL = CLASSIFIED_LINES_SQL + """
-SELECT state, county, (year(ts) * 10000 + month(ts) * 100 + day(ts))::INT AS date, count(*)::BIGINT AS count
-FROM messages GROUP BY ALL
+SELECT * FROM daily
 """
 
 MONTHLY_VIEW_SQL = CLASSIFIED_LINES_SQL + """
-SELECT state, county, month AS date, count(*)::BIGINT AS count FROM messages GROUP BY ALL
+SELECT * FROM monthly
 """
 
 COUNTY_MESSAGE_TOTALS_SQL = CLASSIFIED_LINES_SQL + """

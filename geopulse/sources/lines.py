@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopulse.functions.keys import with_instant
 from geopulse.session import table_path
 
 IN_FLIGHT_SUFFIX = "._COPYING_"
@@ -23,7 +24,8 @@ PENDING = "cached"
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str = "message_lines") -> DataFrame:
     """Lines stored as a Parquet table (file_path, value, file_time)."""
-    return spark.read.parquet(table_path(tables_dir, name)).select("file_path", "value", "file_time")
+    lines = spark.read.parquet(table_path(tables_dir, name)).select("file_path", "value", "file_time")
+    return with_instant(lines, "file_time")
 
 
 def read_line_files(spark: SparkSession, root: str, folders: Iterable[str] = (HISTORY,)) -> DataFrame:

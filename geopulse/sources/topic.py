@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopulse.functions.keys import with_instant
 from geopulse.schema import RECORD
 
 
@@ -20,10 +21,10 @@ def read_record_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame over Parquet record files (a file or a folder)."""
-    reader = spark.readStream.schema(RECORD)
+    reader = spark.readStream.schema(_file_schema(spark, path))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return with_instant(reader.parquet(path), "record_time")
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -47,4 +48,14 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The same records as a batch DataFrame."""
-    return spark.read.schema(RECORD).parquet(path)
+    return with_instant(spark.read.parquet(path).select(*RECORD.fieldNames()), "record_time")
+
+
+def _file_schema(spark: SparkSession, path: str):
+    """Schema of the record files: the record shape, with ``record_time``
+    typed as the files store it (with or without a zone)."""
+    stored = spark.read.parquet(path).schema
+    fields = [stored[f.name] if f.name in stored.fieldNames() else f for f in RECORD.fields]
+    from pyspark.sql.types import StructType
+
+    return StructType(fields)
