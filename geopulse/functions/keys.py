@@ -55,17 +55,31 @@ def weekday_iso(ts: Column | str) -> Column:
     return (F.weekday(_col(ts)) + 1).cast("int")
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def epoch_seconds_ntz(ts: Column | str) -> Column:
-    """Epoch seconds of a wall-clock time read as UTC (BIGINT)."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    """Epoch seconds (whole, BIGINT) of a wall-clock time read as UTC.
+
+    Built from the calendar fields, which do not depend on the session time
+    zone (casting TIMESTAMP_NTZ to TIMESTAMP would).
+    """
+    t = _col(ts)
+    return (
+        F.unix_date(F.to_date(t)).cast("long") * 86400
+        + F.hour(t).cast("long") * 3600
+        + F.minute(t).cast("long") * 60
+        + F.second(t).cast("long")
+    )
 
 
 def epoch_micros_ntz(ts: Column | str) -> Column:
-    """Epoch microseconds of a wall-clock time read as UTC (BIGINT)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    """Epoch microseconds (BIGINT) of a wall-clock time read as UTC."""
+    t = _col(ts)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (
+        F.unix_date(F.to_date(t)).cast("long") * 86_400_000_000
+        + F.hour(t).cast("long") * 3_600_000_000
+        + F.minute(t).cast("long") * 60_000_000
+        + (seconds * 1_000_000).cast("long")
+    )
 
 
 def floor_to(seconds: Column, step: int) -> Column:

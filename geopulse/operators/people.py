@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.functions.keys import day_key
+from geopulse.functions.keys import day_key, epoch_seconds_ntz
 
 LOCATION = ("state", "county")
 
@@ -106,7 +106,7 @@ def sender_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap = gap_minutes * 60
     m = messages.filter(F.col("sender_id").isNotNull()).withColumn(
-        "sec", F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ts"))
+        "sec", epoch_seconds_ntz("ts")
     ).withColumn("day", F.floor(F.col("sec") / 86400))
     secs = m.groupBy("sender_id", "day", "sec").agg(F.count(F.lit(1)).alias("n"))
     in_day = Window.partitionBy("sender_id", "day").orderBy("sec")

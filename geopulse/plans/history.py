@@ -149,13 +149,26 @@ def period_counts(spark: SparkSession, tables_dir: str, paths: list[str] | None
 # decoder; the query-specific statements below build on it.
 def classified_lines_sql(where: str) -> str:
     """Reference SQL that classifies the message lines matching ``where``."""
-    return _CLASSIFY_TEMPLATE.replace("{where}", where)
+    return classified_sql("SELECT file_path, value, file_time FROM message_lines WHERE " + where, "file_path, value, file_time")
+
+
+def classified_sql(source: str, keep: str, live_first: bool = False) -> str:
+    """Reference SQL that classifies the rows of ``source`` (a SELECT with a
+    ``value`` column), keeping the ``keep`` columns. With ``live_first`` the
+    live spelling ``sender_id`` wins over ``senderID``."""
+    senders = ["'$.senderID'", "'$.sender_id'"]
+    if live_first:
+        senders.reverse()
+    return (
+        _CLASSIFY_TEMPLATE.replace("{source}", source)
+        .replace("{keep}", keep)
+        .replace("{sender_a}", senders[0])
+        .replace("{sender_b}", senders[1])
+    )
 
 
 _CLASSIFY_TEMPLATE = """
-WITH src AS (
-  SELECT file_path, value, file_time FROM message_lines WHERE {where}
-),
+WITH src AS ({source}),
 typed AS (
   SELECT *,
     CASE WHEN json_valid(value) THEN json_type(value) END AS jt,
@@ -185,16 +198,16 @@ stamped AS (
   FROM parts
 ),
 classified AS (
-  SELECT file_path, value, file_time,
-    CASE WHEN jt = 'OBJECT' THEN json_extract_string(value, '$.state') END AS state,
-    CASE WHEN jt = 'OBJECT' THEN json_extract_string(value, '$.county') END AS county,
+  SELECT {keep},
+    CASE WHEN jt = 'OBJECT' AND json_type(value, '$.state') = 'VARCHAR' THEN json_extract_string(value, '$.state') END AS state,
+    CASE WHEN jt = 'OBJECT' AND json_type(value, '$.county') = 'VARCHAR' THEN json_extract_string(value, '$.county') END AS county,
     ts,
     CASE WHEN jt = 'OBJECT' AND json_type(value, '$.rank') IN ('BIGINT', 'UBIGINT') THEN json_extract(value, '$.rank')::INT END AS rank,
     CASE WHEN jt = 'OBJECT' AND json_type(value, '$.creatorID') IN ('BIGINT', 'UBIGINT') THEN json_extract(value, '$.creatorID')::BIGINT END AS creator_id,
     CASE WHEN jt = 'OBJECT' AND json_type(value, '$.messageID') IN ('BIGINT', 'UBIGINT') THEN json_extract(value, '$.messageID')::BIGINT END AS message_id,
     coalesce(
-      CASE WHEN jt = 'OBJECT' AND json_type(value, '$.senderID') IN ('BIGINT', 'UBIGINT') THEN json_extract(value, '$.senderID')::BIGINT END,
-      CASE WHEN jt = 'OBJECT' AND json_type(value, '$.sender_id') IN ('BIGINT', 'UBIGINT') THEN json_extract(value, '$.sender_id')::BIGINT END
+      CASE WHEN jt = 'OBJECT' AND json_type(value, {sender_a}) IN ('BIGINT', 'UBIGINT') THEN json_extract(value, {sender_a})::BIGINT END,
+      CASE WHEN jt = 'OBJECT' AND json_type(value, {sender_b}) IN ('BIGINT', 'UBIGINT') THEN json_extract(value, {sender_b})::BIGINT END
     ) AS sender_id,
     CASE WHEN jt = 'OBJECT' AND json_type(value, '$.message') = 'VARCHAR' THEN json_extract_string(value, '$.message') END AS message,
     CASE

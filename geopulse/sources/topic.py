@@ -21,10 +21,24 @@ def read_record_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame over Parquet record files (a file or a folder)."""
+    folder, pattern = _folder_and_pattern(spark, path)
     reader = spark.readStream.schema(_file_schema(spark, path))
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return with_instant(reader.parquet(path), "record_time")
+    return with_instant(reader.parquet(folder), "record_time")
+
+
+def _folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream watches a folder; a single file becomes its folder plus
+    a file-name filter."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return str(p.getParent()), p.getName()
+    return path, None
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
