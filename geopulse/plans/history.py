@@ -252,3 +252,8 @@ SELECT state, county, count(message)::BIGINT AS count FROM messages GROUP BY ALL
 HISTORY_TYPED_COPY_SQL = CLASSIFIED_LINES_SQL + """
 SELECT state, county, ts, rank, creator_id, message_id, sender_id, message, file_path, month FROM messages
 """
+
+PERIOD_COUNTS_SQL = classified_lines_sql("file_path LIKE 'cached/%' AND file_path NOT LIKE '%._COPYING_'") + """
+SELECT 'day' AS grain, state, county, date, count FROM daily
+UNION ALL SELECT 'month', state, county, date, count FROM monthly
+"""
