@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.keys import day_key, epoch_seconds_ntz
+from geopulse.session import checkpoint_root
 
 LOCATION = ("state", "county")
 
@@ -99,44 +100,52 @@ def unknown_users(messages: DataFrame, users: DataFrame) -> DataFrame:
 def sender_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions per sender, split by more than ``gap_minutes`` of quiet.
 
-    Skew-safe: messages are first reduced to distinct (sender, second) rows,
-    so one sender's ordered work per day is bounded by 86,400 seconds. Each
-    day is ordered on its own; a small per-day summary carries the previous
-    day's last time and open session across day boundaries.
+    Skew-safe and single-pass: messages are first reduced to one row per
+    (sender, second) carrying the message count and the set of counties of
+    that second, so one sender's ordered work per day is bounded by 86,400
+    rows however many messages they send. Each day is ordered on its own; a
+    small per-day summary carries the previous day's last time and open
+    session across day boundaries.
     """
     gap = gap_minutes * 60
-    m = messages.filter(F.col("sender_id").isNotNull()).withColumn(
-        "sec", epoch_seconds_ntz("ts")
-    ).withColumn("day", F.floor(F.col("sec") / 86400))
-    secs = m.groupBy("sender_id", "day", "sec").agg(F.count(F.lit(1)).alias("n"))
+    m = messages.filter(F.col("sender_id").isNotNull()).withColumn("sec", epoch_seconds_ntz("ts"))
+    secs = m.groupBy("sender_id", F.floor(F.col("sec") / 86400).alias("day"), "sec").agg(
+        F.min("ts").alias("ts"),
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.struct(*LOCATION)).alias("places"),
+    )
     in_day = Window.partitionBy("sender_id", "day").orderBy("sec")
-    secs = secs.withColumn("prev_sec", F.lag("sec").over(in_day))
-    days = secs.groupBy("sender_id", "day").agg(F.min("sec").alias("first_sec"), F.max("sec").alias("last_sec"))
     by_day = Window.partitionBy("sender_id").orderBy("day")
+    # Materialise the reduced rows once in the checkpoint folder: the steps
+    # below read them several times and must not decode the messages again.
+    checkpoint_root(messages.sparkSession)
+    secs = secs.withColumn("prev_sec", F.lag("sec").over(in_day)).checkpoint()
+    days = secs.groupBy("sender_id", "day").agg(F.max("sec").alias("last_sec"))
     days = days.withColumn("prev_day_last", F.lag("last_sec").over(by_day))
     secs = secs.join(days.select("sender_id", "day", "prev_day_last"), ["sender_id", "day"])
     prev = F.coalesce(F.col("prev_sec"), F.col("prev_day_last"))
     secs = secs.withColumn("starts", prev.isNull() | (F.col("sec") - prev > gap))
-    # Last session start within each day, then carried forward over days.
+    # Latest session start so far within the day, else carried from earlier days.
     secs = secs.withColumn(
         "start_in_day",
         F.max(F.when(F.col("starts"), F.col("sec"))).over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
     )
-    day_last_start = secs.groupBy("sender_id", "day").agg(
-        F.max(F.when(F.col("starts"), F.col("sec"))).alias("last_start")
-    )
-    day_last_start = day_last_start.withColumn(
+    day_starts = secs.groupBy("sender_id", "day").agg(F.max(F.when(F.col("starts"), F.col("sec"))).alias("last_start"))
+    day_starts = day_starts.withColumn(
         "carry", F.max("last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     )
-    secs = secs.join(day_last_start.select("sender_id", "day", "carry"), ["sender_id", "day"])
-    secs = secs.withColumn("session", F.coalesce("start_in_day", "carry")).select("sender_id", "sec", "session")
-    tagged = m.join(secs, ["sender_id", "sec"])
-    per_county = tagged.groupBy("sender_id", "session", *LOCATION).agg(
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n")
+    secs = secs.join(day_starts.select("sender_id", "day", "carry"), ["sender_id", "day"])
+    tagged = secs.withColumn("session", F.coalesce("start_in_day", "carry"))
+    spans = tagged.groupBy("sender_id", "session").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("n").cast("bigint").alias("messages")
+    )
+    places = (
+        tagged.select("sender_id", "session", F.explode("places").alias("p"))
+        .groupBy("sender_id", "session", "p")
+        .agg(F.count(F.lit(1)).alias("_"))
+        .groupBy("sender_id", "session")
+        .agg(F.count(F.lit(1)).alias("counties"))
+    )
+    return spans.join(places, ["sender_id", "session"]).select(
+        "sender_id", "start_ts", "end_ts", "messages", "counties"
     )
-    return per_county.groupBy("sender_id", "session").agg(
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.sum("n").cast("bigint").alias("messages"),
-        F.count(F.lit(1)).alias("counties"),
-    ).select("sender_id", "start_ts", "end_ts", "messages", "counties")

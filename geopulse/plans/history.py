@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geopulse.functions.keys import month_key
 from geopulse.operators import counts as C
 from geopulse.operators.decode import classify, rejected_lines, valid_messages
-from geopulse.session import new_work_dir
+from geopulse.session import checkpoint_root, new_work_dir
 from geopulse.sources.lines import history_lines
 
 TYPED_COLUMNS = [
@@ -51,36 +51,48 @@ def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_typed_copy(classified: DataFrame, out: str) -> tuple[str, str]:
-    """Write valid rows partitioned by month and rejects to a quarantine table.
-
-    Both writes replace earlier output, so a rerun never duplicates rows.
-    Returns the (typed, quarantine) paths.
+    """Write valid rows partitioned by month and rejects to a quarantine table,
+    in one pass over the input.
+
+    Rows are tagged ``kind=message`` or ``kind=rejected`` and written as one
+    partitioned table; the rebalance lets adaptive execution split a busy
+    month into several files instead of sending it to one task. The write
+    replaces earlier output, so a rerun never duplicates rows. Returns the
+    (typed, quarantine) paths.
     """
-    typed_path, quarantine_path = f"{out}/messages", f"{out}/quarantine"
-    classified = classified.withColumn("month", month_key("ts"))
-    (
-        valid_messages(classified)
-        .select(*TYPED_COLUMNS)
-        .repartition("month")
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(typed_path)
+    ok = F.col("reason").isNull()
+    tagged = classified.select(
+        F.when(ok, F.lit("message")).otherwise(F.lit("rejected")).alias("kind"),
+        *[c for c in TYPED_COLUMNS if c != "month"],
+        F.when(ok, month_key("ts")).alias("month"),
+        F.when(~ok, F.col("value")).alias("value"),
+        "reason",
     )
-    rejected_lines(classified).write.mode("overwrite").parquet(quarantine_path)
-    return typed_path, quarantine_path
+    tagged.hint("rebalance", "kind", "month").write.mode("overwrite").partitionBy("kind", "month").parquet(out)
+    return f"{out}/kind=message", f"{out}/kind=rejected"
+
+
+def read_typed_copy(spark: SparkSession, out: str) -> DataFrame:
+    """Typed messages of a table written by ``write_typed_copy``."""
+    return spark.read.parquet(out).filter(F.col("kind") == "message").select(*TYPED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected lines of a table written by ``write_typed_copy``."""
+    return spark.read.parquet(out).filter(F.col("kind") == "rejected").select("file_path", "value", "reason")
 
 
 def history_typed_copy(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Decode all history once into a typed table partitioned by month."""
     out = out or new_work_dir(spark, "history_typed_copy")
-    typed_path, _ = write_typed_copy(classified_history(spark, tables_dir), out)
-    return spark.read.parquet(typed_path).select(*TYPED_COLUMNS)
+    write_typed_copy(classified_history(spark, tables_dir), out)
+    return read_typed_copy(spark, out)
 
 
 def write_view(view: DataFrame, path: str) -> None:
     """Replace a stored view as a whole, clustered by county for keyed reads."""
     (
-        view.repartition("state", "county")
+        view.hint("rebalance", "state", "county")
         .sortWithinPartitions("state", "county", "date")
         .write.mode("overwrite")
         .parquet(path)
@@ -90,30 +102,33 @@ def write_view(view: DataFrame, path: str) -> None:
 def rebuild_views(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
     """Recompute the daily and monthly views from all history and replace them.
 
-    One decode pass: the daily aggregate is written, then rolled up to months
-    from the written table rather than from the messages again. Rejected lines
-    go to a quarantine table.
+    History is decoded once into the typed table (with its quarantine); the
+    daily view aggregates the typed table, reading only the state, county
+    and ts columns, and months are rolled up from the stored daily view.
     """
-    classified = classified_history(spark, tables_dir).persist()
-    try:
-        rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
-        daily = C.daily_counts(valid_messages(classified))
-        write_view(daily, f"{out}/daily")
-    finally:
-        classified.unpersist()
+    typed = f"{out}/typed"
+    write_typed_copy(classified_history(spark, tables_dir), typed)
+    write_view(C.daily_counts(read_typed_copy(spark, typed)), f"{out}/daily")
     stored = spark.read.parquet(f"{out}/daily")
     write_view(C.months_from_days(stored), f"{out}/monthly")
-    return {"daily": f"{out}/daily", "monthly": f"{out}/monthly", "quarantine": f"{out}/quarantine"}
+    return {"daily": f"{out}/daily", "monthly": f"{out}/monthly", "typed": typed}
 
 
 def daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily view of all history, computed without storing it."""
-    return C.daily_counts(history_messages(spark, tables_dir))
+    """Daily view of all history, materialised in the checkpoint folder.
+
+    The view is small (one row per county and day) and reports often read it
+    more than once (self-joins, bounds, zero-filling); materialising it means
+    the history is decoded once per report.
+    """
+    checkpoint_root(spark)
+    return C.daily_counts(history_messages(spark, tables_dir)).checkpoint()
 
 
 def monthly_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly view of all history, computed without storing it."""
-    return C.monthly_counts(history_messages(spark, tables_dir))
+    """Monthly view of all history, materialised in the checkpoint folder."""
+    checkpoint_root(spark)
+    return C.monthly_counts(history_messages(spark, tables_dir)).checkpoint()
 
 
 def rebuild_daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:

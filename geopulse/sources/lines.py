@@ -25,7 +25,20 @@ PENDING = "cached"
 def read_line_table(spark: SparkSession, tables_dir: str, name: str = "message_lines") -> DataFrame:
     """Lines stored as a Parquet table (file_path, value, file_time)."""
     lines = spark.read.parquet(table_path(tables_dir, name)).select("file_path", "value", "file_time")
-    return with_instant(lines, "file_time")
+    return spread(with_instant(lines, "file_time"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a coarse input at least as many partitions as the cluster has cores.
+
+    Decoding JSON is CPU-bound, so an input stored in a few large row groups
+    would leave most cores idle. Large inputs already have many more splits
+    than cores and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_line_files(spark: SparkSession, root: str, folders: Iterable[str] = (HISTORY,)) -> DataFrame:

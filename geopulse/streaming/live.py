@@ -148,7 +148,9 @@ TOP_SCHEMA = (
     "state string, county string, rank int, ts timestamp_ntz, message string, sender_id bigint, "
     "topic_partition int, record_offset bigint, record_time timestamp"
 )
-TOP_ORDER = [F.desc("record_time"), F.desc("topic_partition"), F.desc("record_offset")]
+def _top_order() -> list[Column]:
+    """Tie-breaks after message time: later arrival, higher partition, higher offset."""
+    return [F.desc("record_time"), F.desc("topic_partition"), F.desc("record_offset")]
 
 
 def latest_handler(root: str, n: int = 5):
@@ -159,7 +161,7 @@ def latest_handler(root: str, n: int = 5):
         base = state.read_version(spark, root, state.base_version(spark, root, batch_id), TOP_SCHEMA)
         cols = ["state", "county", "ts", "message", "sender_id", "topic_partition", "record_offset", "record_time"]
         fresh = valid_records(batch).select(*cols)
-        top = latest_messages(base.select(*cols).unionByName(fresh), n, order=TOP_ORDER)
+        top = latest_messages(base.select(*cols).unionByName(fresh), n, order=_top_order())
         state.write_version(top.select(*[c.split()[0] for c in TOP_SCHEMA.split(", ")]), root, batch_id + 1)
 
     return _guarded(handle)
