@@ -39,8 +39,10 @@ def uniform_times(rows: DataFrame, seed: int, start: dt.datetime = UNIFORM_START
     """Add ``ts`` uniform over whole seconds in [start, end)."""
     span = int((end - start).total_seconds())
     offset = uniform_int(seed, "second", span, F.col(id_col))
-    base = F.lit(start).cast("timestamp_ntz")
-    return rows.withColumn("ts", F.timestampadd("SECOND", offset, base))
+    base = F.make_timestamp_ntz(
+        F.lit(start.year), F.lit(start.month), F.lit(start.day), F.lit(start.hour), F.lit(start.minute), F.lit(start.second)
+    )
+    return rows.withColumn("ts", F.timestamp_add("SECOND", offset, base))
 
 
 def seasonal_times(rows: DataFrame, seed: int, years: dict[int, int] | None = None,
