@@ -43,12 +43,18 @@ def months_from_days(daily: DataFrame, keys: Sequence[str] = LOCATION) -> DataFr
 def period_counts(messages: DataFrame, keys: Sequence[str] = LOCATION) -> DataFrame:
     """Day and month counts from one pass: (grain, keys..., date, count).
 
-    Months are summed from the daily aggregate, so the input is scanned and
-    shuffled once; the monthly roll-up works on already reduced rows.
+    Messages are counted per day once; each daily row then yields a day row
+    and a month row that are summed again. The input is scanned once and the
+    second shuffle carries only daily aggregates.
     """
     daily = daily_counts(messages, keys)
-    return daily.select(F.lit("day").alias("grain"), *keys, "date", "count").unionByName(
-        months_from_days(daily, keys).select(F.lit("month").alias("grain"), *keys, "date", "count")
+    grains = F.array(
+        F.struct(F.lit("day").alias("grain"), F.col("date").alias("date")),
+        F.struct(F.lit("month").alias("grain"), (F.col("date") / 100).cast("int").alias("date")),
+    )
+    both = daily.select(*keys, "count", F.inline(grains))
+    return both.groupBy("grain", *keys, "date").agg(F.sum("count").cast("bigint").alias("count")).select(
+        "grain", *keys, "date", "count"
     )
 
 
