@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from frames import diff
-from geopulse.plans import analytics, counties, history, people
+from geopulse.plans import analytics, counties, history, live, people, pipeline
 
 TABLES = ["message_lines", "stream_records", "users", "county_report", "county_codes", "phrases"]
 
@@ -50,6 +50,20 @@ CASES = [
     (people, "away_messages", people.AWAY_MESSAGES_SQL),
     (people, "unknown_users", people.UNKNOWN_USERS_SQL),
     (people, "sender_sessions", people.SENDER_SESSIONS_SQL),
+    (history, "period_counts", history.PERIOD_COUNTS_SQL),
+    (live, "live_counts_arrival", live.LIVE_COUNTS_ARRIVAL_SQL),
+    (live, "live_counts_event", live.LIVE_COUNTS_EVENT_SQL),
+    (live, "maintain_live_view", live.MAINTAIN_LIVE_VIEW_SQL),
+    (live, "activity_map", live.ACTIVITY_MAP_SQL),
+    (live, "latest_messages_stream", live.LATEST_MESSAGES_STREAM_SQL),
+    (live, "recent_messages", live.RECENT_MESSAGES_SQL),
+    (live, "stream_late_report", live.STREAM_LATE_REPORT_SQL),
+    (live, "sliding_minute_counts", live.SLIDING_MINUTE_COUNTS_SQL),
+    (live, "stream_dedup_redelivered", live.STREAM_DEDUP_REDELIVERED_SQL),
+    (live, "message_log_stream", live.MESSAGE_LOG_STREAM_SQL),
+    (live, "stream_typed_ingest", live.STREAM_TYPED_INGEST_SQL),
+    (live, "archive_stream", live.ARCHIVE_STREAM_SQL),
+    (pipeline, "refresh_from_archive", pipeline.REFRESH_FROM_ARCHIVE_SQL),
 ]
 
 
