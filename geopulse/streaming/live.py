@@ -137,7 +137,7 @@ def activity_map(view: DataFrame, codes: DataFrame) -> DataFrame:
     """Every coded county with its count in the latest interval, else 0."""
     latest = view.agg(F.max("interval_id").alias("latest")).first()["latest"]
     current = view.filter(F.col("interval_id") == F.lit(latest)).select(*LOCATION, "count")
-    return codes.join(F.broadcast(current), list(LOCATION), "left").select(
+    return codes.join(current, list(LOCATION), "left").select(
         "county_code", *LOCATION, F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
     )
 
