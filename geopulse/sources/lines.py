@@ -49,7 +49,9 @@ def read_line_files(spark: SparkSession, root: str, folders: Iterable[str] = (HI
     relative to ``root`` so it matches the table form.
     """
     root = root.rstrip("/")
-    folders = list(folders)
+    folders = [f for f in folders if _exists(spark, f"{root}/{f}")]
+    if not folders:
+        return spark.createDataFrame([], "file_path string, value string, file_time timestamp")
     paths = [f"{root}/{f}" for f in folders]
     raw = spark.read.option("recursiveFileLookup", "true").text(paths)
     names = "|".join(re.escape(f.strip("/")) for f in folders)
@@ -61,6 +63,12 @@ def read_line_files(spark: SparkSession, root: str, folders: Iterable[str] = (HI
     ).filter(~F.col("file_path").endswith(IN_FLIGHT_SUFFIX))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
 def folder_of(path: Column | str = "file_path") -> Column:
     """Text before the first '/' of a relative file path."""
     p = F.col(path) if isinstance(path, str) else path
