@@ -14,6 +14,11 @@ LOCATION = ("state", "county")
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def read_county_report(spark, path: str) -> DataFrame:
+    """A labor-force report stored as a text file, one ``line`` per row."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
 def county_weights(report: DataFrame, divisor: int = 1000) -> DataFrame:
     """One weight per (state, county) from the labor-force report.
 

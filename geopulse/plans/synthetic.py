@@ -31,6 +31,17 @@ def write_history_files(messages: DataFrame, out: str) -> None:
     )
 
 
+def append_history(messages: DataFrame, out: str, rows_per_file: int = 375_000) -> None:
+    """Add bulk-shape JSON-line files of at most ``rows_per_file`` lines to a
+    history folder (one that no stream writes to)."""
+    (
+        messages.select(_bulk_json().alias("value"))
+        .write.mode("append")
+        .option("maxRecordsPerFile", rows_per_file)
+        .text(out)
+    )
+
+
 def _bulk_json():
     from geopulse.operators.encode import _KEEP_NULLS, timestamp_parts
 

@@ -63,6 +63,22 @@ def read_line_files(spark: SparkSession, root: str, folders: Iterable[str] = (HI
     ).filter(~F.col("file_path").endswith(IN_FLIGHT_SUFFIX))
 
 
+def read_files(spark: SparkSession, paths: Iterable[str], root: str | None = None) -> DataFrame:
+    """Lines of an explicit list of text files, fixed before the job starts.
+
+    In-flight copies in the list are skipped. ``file_path`` is made relative
+    to ``root`` when given.
+    """
+    paths = [p for p in paths if not p.endswith(IN_FLIGHT_SUFFIX)]
+    if not paths:
+        return spark.createDataFrame([], "file_path string, value string, file_time timestamp")
+    full = F.col("_metadata.file_path")
+    rel = full if root is None else F.regexp_replace(full, "^.*?" + re.escape(root.rstrip("/")) + "/", "")
+    return spark.read.text(paths).select(
+        rel.alias("file_path"), "value", F.col("_metadata.file_modification_time").alias("file_time")
+    )
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

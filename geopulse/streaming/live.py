@@ -133,9 +133,14 @@ def read_live_view(spark: SparkSession, root: str) -> DataFrame:
     return state.read_latest(spark, root, VIEW_SCHEMA)
 
 
-def activity_map(view: DataFrame, codes: DataFrame) -> DataFrame:
-    """Every coded county with its count in the latest interval, else 0."""
-    latest = view.agg(F.max("interval_id").alias("latest")).first()["latest"]
+def activity_map(view: DataFrame, codes: DataFrame, as_of: int | None = None) -> DataFrame:
+    """Every coded county with its count in the latest interval, else 0.
+
+    ``as_of`` names the interval to show (epoch seconds of its start); by
+    default it is the newest interval in the view. Passing the current
+    interval makes an idle stream show zeros instead of its last counts.
+    """
+    latest = as_of if as_of is not None else view.agg(F.max("interval_id").alias("latest")).first()["latest"]
     current = view.filter(F.col("interval_id") == F.lit(latest)).select(*LOCATION, "count")
     return codes.join(current, list(LOCATION), "left").select(
         "county_code", *LOCATION, F.coalesce("count", F.lit(0)).cast("bigint").alias("count")

@@ -109,3 +109,22 @@ def test_infer_messages_exposes_extra_fields(spark, small_dir):
     df = synthetic.infer_messages(spark, small_dir)
     assert {"client", "app", "state", "county", "timestamp"} <= set(df.columns)
     assert df.count() == history.history_messages(spark, small_dir).count()
+
+
+def test_history_files_and_report_round_trip(spark, small_dir, tmp_root):
+    from geopulse.operators.counties import county_weights, read_county_report
+    from geopulse.sources.lines import read_files, read_line_files
+
+    typed = history.history_typed_copy(spark, small_dir)
+    synthetic.append_history(typed, f"{tmp_root}/hist/history", rows_per_file=100)
+    lines = read_line_files(spark, f"{tmp_root}/hist", ["history"])
+    assert lines.count() == typed.count()
+    assert lines.groupBy("file_path").count().agg(F.max("count")).first()[0] <= 100
+    some = [r[0] for r in spark.read.text(f"{tmp_root}/hist/history").select(F.input_file_name()).distinct().collect()]
+    listed = read_files(spark, some[:2] + [some[0] + "._COPYING_"], root=f"{tmp_root}/hist")
+    assert listed.filter(~F.col("file_path").startswith("history/")).count() == 0
+    report = spark.read.parquet(f"{small_dir}/county_report.parquet").orderBy("line_no").select("line")
+    report.coalesce(1).write.text(f"{tmp_root}/report")
+    a = sorted(map(tuple, county_weights(read_county_report(spark, f"{tmp_root}/report")).collect()))
+    b = sorted(map(tuple, county_weights(report).collect()))
+    assert a == b
