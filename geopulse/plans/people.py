@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geopulse.operators import people as P
 from geopulse.plans.history import CLASSIFIED_LINES_SQL, history_messages
