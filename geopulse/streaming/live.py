@@ -120,11 +120,11 @@ def merge_live_view(view: DataFrame, partials: DataFrame) -> DataFrame:
 def live_view_handler(root: str, step: int = 5):
     """Handler that keeps one row per county from its latest arrival interval."""
 
+    store = state.VersionedState(root, VIEW_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = state.read_version(spark, root, state.base_version(spark, root, batch_id), VIEW_SCHEMA)
-        merged = merge_live_view(base, arrival_partials(batch, step))
-        state.write_version(merged.coalesce(1), root, batch_id + 1)
+        merged = merge_live_view(store.base(batch.sparkSession, batch_id), arrival_partials(batch, step))
+        store.commit(merged.coalesce(1), batch_id)
 
     return _guarded(handle)
 
@@ -161,13 +161,14 @@ def _top_order() -> list[Column]:
 def latest_handler(root: str, n: int = 5):
     """Handler that keeps each county's ``n`` latest messages."""
 
+    store = state.VersionedState(root, TOP_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = state.read_version(spark, root, state.base_version(spark, root, batch_id), TOP_SCHEMA)
+        base = store.base(batch.sparkSession, batch_id)
         cols = ["state", "county", "ts", "message", "sender_id", "topic_partition", "record_offset", "record_time"]
         fresh = valid_records(batch).select(*cols)
         top = latest_messages(base.select(*cols).unionByName(fresh), n, order=_top_order())
-        state.write_version(top.select(*[c.split()[0] for c in TOP_SCHEMA.split(", ")]), root, batch_id + 1)
+        store.commit(top.select(*[c.split()[0] for c in TOP_SCHEMA.split(", ")]), batch_id)
 
     return _guarded(handle)
 
@@ -298,15 +299,17 @@ def merge_summary(summary: DataFrame, counts: DataFrame, capacity: int) -> DataF
 
 
 def hitters_handler(root: str, capacity: int = 2000):
+    store = state.VersionedState(root, HITTER_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        base = state.read_version(spark, root, state.base_version(spark, root, batch_id), HITTER_SCHEMA)
+        base = store.base(spark, batch_id)
         counts = valid_records(batch).groupBy(*LOCATION).agg(F.count(F.lit(1)).alias("c")).persist()
         total = base.filter(F.col("kind") == "total").select(F.sum("est")).first()[0] or 0
         total += counts.select(F.sum("c")).first()[0] or 0
         total_row = spark.createDataFrame([("total", None, None, int(total))], HITTER_SCHEMA)
         merged = merge_summary(base, counts, capacity).unionByName(total_row)
-        state.write_version(merged.coalesce(1), root, batch_id + 1)
+        store.commit(merged.coalesce(1), batch_id)
         counts.unpersist()
 
     return _guarded(handle)

@@ -76,3 +76,39 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
 def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write one version of a state table, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{root}/version={version}")
+
+
+class VersionedState:
+    """Versioned state for one running stream handler.
+
+    Remembers the version it committed last, so a batch finds its base
+    without listing the folder, and removes versions that it wrote itself
+    earlier in this run once newer ones are committed (keeping ``keep``).
+    Versions written by earlier runs are left alone.
+    """
+
+    def __init__(self, root: str, schema: str, keep: int = 2):
+        self.root, self.schema, self.keep = root, schema, keep
+        self._last: int | None = None
+        self._written: list[int] = []
+
+    def base(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state a batch builds on: the newest committed version <= batch_id."""
+        if self._last is not None and self._last <= batch_id:
+            version = self._last
+        else:
+            version = base_version(spark, self.root, batch_id)
+        return read_version(spark, self.root, version, self.schema)
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        """Write the state after ``batch_id`` and drop this run's older versions."""
+        version = batch_id + 1
+        write_version(df, self.root, version)
+        self._last = version
+        if version not in self._written:
+            self._written.append(version)
+        spark = df.sparkSession
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            fs, p = _fs(spark, f"{self.root}/version={old}")
+            fs.delete(p, True)
