@@ -99,19 +99,30 @@ def write_view(view: DataFrame, path: str) -> None:
     )
 
 
-def rebuild_views(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
-    """Recompute the daily and monthly views from all history and replace them.
+def rebuild_views(
+    spark: SparkSession, tables_dir: str, out: str, grains: tuple[str, ...] = ("daily", "monthly")
+) -> dict[str, str]:
+    """Recompute the daily and/or monthly views from all history and replace them.
 
     History is decoded once into the typed table (with its quarantine); the
     daily view aggregates the typed table, reading only the state, county
-    and ts columns, and months are rolled up from the stored daily view.
+    and ts columns, and months are rolled up from the stored daily view when
+    both are rebuilt.
     """
     typed = f"{out}/typed"
     write_typed_copy(classified_history(spark, tables_dir), typed)
-    write_view(C.daily_counts(read_typed_copy(spark, typed)), f"{out}/daily")
-    stored = spark.read.parquet(f"{out}/daily")
-    write_view(C.months_from_days(stored), f"{out}/monthly")
-    return {"daily": f"{out}/daily", "monthly": f"{out}/monthly", "typed": typed}
+    paths = {"typed": typed}
+    if "daily" in grains:
+        write_view(C.daily_counts(read_typed_copy(spark, typed)), f"{out}/daily")
+        paths["daily"] = f"{out}/daily"
+    if "monthly" in grains:
+        if "daily" in grains:
+            monthly = C.months_from_days(spark.read.parquet(f"{out}/daily"))
+        else:
+            monthly = C.monthly_counts(read_typed_copy(spark, typed))
+        write_view(monthly, f"{out}/monthly")
+        paths["monthly"] = f"{out}/monthly"
+    return paths
 
 
 def daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,13 +144,13 @@ def monthly_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rebuild_daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the stored daily view from all history and return it."""
-    paths = rebuild_views(spark, tables_dir, new_work_dir(spark, "views"))
+    paths = rebuild_views(spark, tables_dir, new_work_dir(spark, "views"), ("daily",))
     return spark.read.parquet(paths["daily"]).select("state", "county", "date", "count")
 
 
 def rebuild_monthly_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the stored monthly view from all history and return it."""
-    paths = rebuild_views(spark, tables_dir, new_work_dir(spark, "views"))
+    paths = rebuild_views(spark, tables_dir, new_work_dir(spark, "views"), ("monthly",))
     return spark.read.parquet(paths["monthly"]).select("state", "county", "date", "count")
 
 
