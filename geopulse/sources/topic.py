@@ -42,7 +42,13 @@ def _folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str | None
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """A streaming DataFrame over a Kafka topic, in the record shape."""
+    """A streaming DataFrame over a Kafka topic, in the record shape.
+
+    ``minPartitions`` defaults to the cluster's parallelism, so a topic
+    partition that carries a large share of the traffic (one busy county
+    is keyed to one partition) is split by offset range over several tasks.
+    """
+    options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
