@@ -117,25 +117,27 @@ def sender_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     in_day = Window.partitionBy("sender_id", "day").orderBy("sec")
     by_day = Window.partitionBy("sender_id").orderBy("day")
     # Materialise the reduced rows once in the checkpoint folder: the steps
-    # below read them several times and must not decode the messages again.
+    # below read them twice and must not decode the messages again.
     checkpoint_root(messages.sparkSession)
     secs = secs.withColumn("prev_sec", F.lag("sec").over(in_day)).checkpoint()
-    days = secs.groupBy("sender_id", "day").agg(F.max("sec").alias("last_sec"))
-    days = days.withColumn("prev_day_last", F.lag("last_sec").over(by_day))
-    secs = secs.join(days.select("sender_id", "day", "prev_day_last"), ["sender_id", "day"])
-    prev = F.coalesce(F.col("prev_sec"), F.col("prev_day_last"))
-    secs = secs.withColumn("starts", prev.isNull() | (F.col("sec") - prev > gap))
-    # Latest session start so far within the day, else carried from earlier days.
-    secs = secs.withColumn(
-        "start_in_day",
-        F.max(F.when(F.col("starts"), F.col("sec"))).over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    day_starts = secs.groupBy("sender_id", "day").agg(F.max(F.when(F.col("starts"), F.col("sec"))).alias("last_start"))
-    day_starts = day_starts.withColumn(
-        "carry", F.max("last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    secs = secs.join(day_starts.select("sender_id", "day", "carry"), ["sender_id", "day"])
-    tagged = secs.withColumn("session", F.coalesce("start_in_day", "carry"))
+    inner_start = F.col("prev_sec").isNotNull() & (F.col("sec") - F.col("prev_sec") > gap)
+    # Per sender and day: does the day's first second open a session, and
+    # which session is still open when the day starts (carried over days)?
+    days = secs.groupBy("sender_id", "day").agg(
+        F.min("sec").alias("first_sec"),
+        F.max("sec").alias("last_sec"),
+        F.max(F.when(inner_start, F.col("sec"))).alias("inner_last_start"),
+    )
+    prev_last = F.lag("last_sec").over(by_day)
+    days = days.withColumn("first_new", prev_last.isNull() | (F.col("first_sec") - prev_last > gap))
+    days = days.withColumn(
+        "last_start", F.coalesce("inner_last_start", F.when(F.col("first_new"), F.col("first_sec")))
+    )
+    days = days.withColumn("carry", F.max("last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    tagged = secs.join(days.select("sender_id", "day", "first_new", "carry"), ["sender_id", "day"])
+    starts = F.when(F.col("prev_sec").isNull(), F.col("first_new")).otherwise(inner_start)
+    running = F.max(F.when(starts, F.col("sec"))).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    tagged = tagged.withColumn("session", F.coalesce(running, F.col("carry")))
     spans = tagged.groupBy("sender_id", "session").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("n").cast("bigint").alias("messages")
     )
