@@ -21,6 +21,7 @@ from geopulse.streaming import live, sinks
 from geopulse.streaming.runner import drain, start_batches
 
 DEFAULT_CODE = "us-ca-001"
+LOCATION_COLUMNS = ("state", "county")
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +62,15 @@ def activity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.activity_map(view, codes)
 
 
+def activity_map_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map query over event time: every coded county with its message count
+    (text only) in the newest five-second event-time window, else 0. Unlike
+    the arrival-time map it can be replayed after an outage."""
+    counts = live_counts_event(spark, tables_dir).select(*LOCATION_COLUMNS, "count", "interval_id")
+    codes = spark.read.parquet(table_path(tables_dir, "county_codes"))
+    return live.activity_map(counts, codes)
+
+
 def latest_messages_stream(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Each county's n latest messages from the live topic."""
     work = new_work_dir(spark, "latest_messages")
@@ -241,3 +251,13 @@ FROM messages
 ARCHIVE_STREAM_SQL = """
 SELECT 'history' AS folder, value FROM stream_records UNION ALL SELECT 'pending', value FROM stream_records
 """
+
+ACTIVITY_MAP_EVENT_SQL = _RECORDS_SQL + """
+, ev AS (
+  SELECT (epoch(ts)::BIGINT // 5 * 5) AS interval_id, state, county, count(message)::BIGINT AS count
+  FROM messages GROUP BY ALL
+)
+SELECT c.county_code, c.state, c.county, coalesce(e.count, 0)::BIGINT AS count
+FROM county_codes c
+LEFT JOIN ev e ON e.state = c.state AND e.county = c.county AND e.interval_id = (SELECT max(interval_id) FROM ev)
+"""

@@ -55,6 +55,7 @@ CASES = [
     (live, "live_counts_event", live.LIVE_COUNTS_EVENT_SQL),
     (live, "maintain_live_view", live.MAINTAIN_LIVE_VIEW_SQL),
     (live, "activity_map", live.ACTIVITY_MAP_SQL),
+    (live, "activity_map_event", live.ACTIVITY_MAP_EVENT_SQL),
     (live, "latest_messages_stream", live.LATEST_MESSAGES_STREAM_SQL),
     (live, "recent_messages", live.RECENT_MESSAGES_SQL),
     (live, "stream_late_report", live.STREAM_LATE_REPORT_SQL),
