@@ -147,16 +147,16 @@ def approx_message_length_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 def sample_messages_per_county(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7
 ) -> DataFrame:
-    """About ``fraction`` of each county's messages, at least one per county."""
-    from pyspark.sql import Window
+    """About ``fraction`` of each county's messages, at least one per county.
 
-    lines = in_folder(read_line_table(spark, tables_dir), HISTORY)
+    Each stored line's position identifies it, so exact repeats are drawn
+    independently and the same seed gives the same rows without a shuffle.
+    """
+    lines = in_folder(read_line_table(spark, tables_dir, with_position=True), HISTORY)
     messages = valid_messages(classify(lines))
-    copies = Window.partitionBy("file_path", "value").orderBy("file_path")
-    messages = messages.withColumn("occurrence", F.row_number().over(copies))
     sample = approx.stratified_sample(
-        messages.select("state", "county", "ts", "sender_id", "message", "file_path", "value", "occurrence"),
-        identity=["file_path", "value", "occurrence"],
+        messages.select("state", "county", "ts", "sender_id", "message", "file_path", "line_pos"),
+        identity=["line_pos"],
         fraction=fraction,
         seed=seed,
     )
