@@ -109,8 +109,14 @@ def rebuild_views(
     and ts columns, and months are rolled up from the stored daily view when
     both are rebuilt.
     """
+    return rebuild_from_lines(history_lines(spark, tables_dir), out, grains)
+
+
+def rebuild_from_lines(lines: DataFrame, out: str, grains: tuple[str, ...] = ("daily", "monthly")) -> dict[str, str]:
+    """Rebuild the views from any line frame (a line table or text files)."""
+    spark = lines.sparkSession
     typed = f"{out}/typed"
-    write_typed_copy(classified_history(spark, tables_dir), typed)
+    write_typed_copy(classify(lines), typed)
     paths = {"typed": typed}
     if "daily" in grains:
         write_view(C.daily_counts(read_typed_copy(spark, typed)), f"{out}/daily")

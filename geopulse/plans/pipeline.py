@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geopulse.operators import views
 from geopulse.plans.history import classified_sql
 from geopulse.session import new_work_dir, table_path
-from geopulse.sources.lines import HISTORY, PENDING, read_line_files
+from geopulse.sources.lines import HISTORY, PENDING
 from geopulse.sources.topic import read_record_stream
 from geopulse.streaming import sinks
 from geopulse.streaming.runner import drain, start_batches
@@ -22,7 +22,9 @@ def archive_and_refresh(spark: SparkSession, records: DataFrame, root: str, stor
     """Archive a record stream under ``root`` and refresh ``store`` from it."""
     handler = sinks.archive_handler(f"{root}/{HISTORY}", f"{root}/{PENDING}")
     drain(start_batches(records, handler, f"{root}/_checkpoint"))
-    lines = read_line_files(spark, root, [HISTORY, PENDING])
+    # Only new pending files are read: a refresh costs the size of the
+    # delta, not of the history or of files consumed before.
+    lines = views.new_pending_lines(spark, root, store, PENDING)
     return views.refresh_store(lines, store, mode)
 
 

@@ -106,3 +106,17 @@ def test_merge_counts_rejects_unknown_mode(spark):
     empty = spark.createDataFrame([], views.STORE_SCHEMA)
     with pytest.raises(ValueError):
         views.merge_counts(empty, empty, "sum")
+
+
+def test_only_unconsumed_pending_files_are_read(spark, tmp_root):
+    root, store = f"{tmp_root}/pending_files", f"{tmp_root}/pending_store"
+    spark.createDataFrame([(v,) for v in HISTORY[:3]], "value string").coalesce(1).write.text(f"{root}/cached/run1")
+    first = views.new_pending_lines(spark, root, store)
+    assert first.count() == 3 and first.filter("file_path LIKE 'cached/run1/%'").count() == 3
+    views.refresh_store(first, store, "add")
+    assert views.new_pending_lines(spark, root, store).count() == 0
+    spark.createDataFrame([(v,) for v in DELTA[:2]], "value string").coalesce(1).write.text(f"{root}/cached/run2")
+    second = views.new_pending_lines(spark, root, store)
+    assert second.count() == 2 and second.filter("file_path LIKE 'cached/run2/%'").count() == 2
+    views.refresh_store(second, store, "add")
+    assert _counts(spark, store)[("month", 201502)] == 5
