@@ -46,8 +46,10 @@ def event_interval(step: int = 5) -> Column:
     return floor_to(epoch_seconds_ntz("ts"), step)
 
 
-def _guarded(handler):
-    """Skip empty batches and decode each batch once."""
+def skip_empty(handler):
+    """Wrap a batch handler: empty batches are skipped without writing, and
+    each batch is read from the source once however often the handler
+    uses it."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -85,7 +87,7 @@ def event_partials(batch: DataFrame, step: int = 5) -> DataFrame:
 
 def counts_handler(out: str, partials=arrival_partials):
     """Handler that logs each batch's interval counts."""
-    return _guarded(lambda batch, batch_id: state.write_batch(partials(batch), out, batch_id))
+    return skip_empty(lambda batch, batch_id: state.write_batch(partials(batch), out, batch_id))
 
 
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -126,7 +128,7 @@ def live_view_handler(root: str, step: int = 5):
         merged = merge_live_view(store.base(batch.sparkSession, batch_id), arrival_partials(batch, step))
         store.commit(merged.coalesce(1), batch_id)
 
-    return _guarded(handle)
+    return skip_empty(handle)
 
 
 def read_live_view(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +172,7 @@ def latest_handler(root: str, n: int = 5):
         top = latest_messages(base.select(*cols).unionByName(fresh), n, order=_top_order())
         store.commit(top.select(*[c.split()[0] for c in TOP_SCHEMA.split(", ")]), batch_id)
 
-    return _guarded(handle)
+    return skip_empty(handle)
 
 
 def read_latest_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +196,7 @@ def late_partials(batch: DataFrame, bucket_s: int = 300, late_s: int = 60) -> Da
 
 
 def late_handler(out: str):
-    return _guarded(lambda batch, batch_id: state.write_batch(late_partials(batch), out, batch_id))
+    return skip_empty(lambda batch, batch_id: state.write_batch(late_partials(batch), out, batch_id))
 
 
 def read_late_report(spark: SparkSession, out: str) -> DataFrame:
@@ -236,7 +238,7 @@ def sliding_partials(batch: DataFrame, size_s: int = 60, slide_s: int = 5) -> Da
 
 
 def sliding_handler(out: str, size_s: int = 60, slide_s: int = 5):
-    return _guarded(lambda batch, batch_id: state.write_batch(sliding_partials(batch, size_s, slide_s), out, batch_id))
+    return skip_empty(lambda batch, batch_id: state.write_batch(sliding_partials(batch, size_s, slide_s), out, batch_id))
 
 
 def read_sliding(spark: SparkSession, out: str) -> DataFrame:
@@ -263,7 +265,7 @@ def seen_partials(batch: DataFrame) -> DataFrame:
 
 
 def seen_handler(out: str):
-    return _guarded(lambda batch, batch_id: state.write_batch(seen_partials(batch), out, batch_id))
+    return skip_empty(lambda batch, batch_id: state.write_batch(seen_partials(batch), out, batch_id))
 
 
 def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
@@ -312,7 +314,7 @@ def hitters_handler(root: str, capacity: int = 2000):
         store.commit(merged.coalesce(1), batch_id)
         counts.unpersist()
 
-    return _guarded(handle)
+    return skip_empty(handle)
 
 
 def read_heavy_hitters(spark: SparkSession, root: str, share: float = 0.0095) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.functions.keys import day_key, epoch_seconds_ntz, time_key
 from geopulse.streaming import state
-from geopulse.streaming.live import _guarded, decode_records, valid_records
+from geopulse.streaming.live import skip_empty, decode_records, valid_records
 
 ARCHIVE_FILE_BYTES = 20_000_000
 
@@ -115,7 +115,7 @@ def archive_handler(history: str, pending: str, file_bytes: int = ARCHIVE_FILE_B
         lines.write.mode("overwrite").text(f"{history}/batch={batch_id:012d}")
         lines.write.mode("overwrite").text(f"{pending}/batch={batch_id:012d}")
 
-    return _guarded(handle)
+    return skip_empty(handle)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def sql_handler(query: str, out: str):
         result = batch.sparkSession.sql(query, msgs=valid_records(batch))
         state.write_batch(result, out, batch_id)
 
-    return _guarded(handle)
+    return skip_empty(handle)
 
 
 def read_sql_results(spark: SparkSession, out: str) -> DataFrame:
