@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.functions.keys import day_key, epoch_seconds_ntz, time_key
 from geopulse.streaming import state
-from geopulse.streaming.live import skip_empty, decode_records, valid_records
+from geopulse.streaming.live import decode_records, skip_empty, valid_records
 
 ARCHIVE_FILE_BYTES = 20_000_000
 
