@@ -1,7 +1,14 @@
-"""Command-line runner: ``python -m geopulse run JOB TABLES_DIR OUT``.
+"""Command-line runner.
+
+``python -m geopulse run JOB TABLES_DIR OUT`` runs one job against a folder
+of source tables and writes its result as Parquet (``overwrite``);
+``python -m geopulse list`` prints the jobs.
+
+``python -m geopulse live JOB OUT (--servers S --topic T | --records PATH)``
+runs a live-topic job continuously, one micro-batch per ``--interval``
+(default 5 seconds), with its checkpoint under OUT so a restart resumes where
+it stopped; ``--once`` drains what is there and stops.
 
-Runs one job against a folder of source tables and writes its result as
-Parquet (``overwrite``). ``python -m geopulse list`` prints the jobs.
 Session settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or ``spark-defaults.conf``.
 """
@@ -30,6 +37,33 @@ def jobs() -> dict[str, Callable]:
     return dict(sorted(found.items()))
 
 
+def live_jobs() -> dict[str, Callable]:
+    """Live-topic jobs: name -> function(records stream, out, trigger) -> query."""
+    from geopulse.streaming import live, sinks
+    from geopulse.streaming.runner import start_batches
+
+    def batches(factory):
+        return lambda records, out, trigger: start_batches(records, factory(f"{out}/data"), f"{out}/checkpoint", trigger)
+
+    return {
+        "live_view": batches(live.live_view_handler),
+        "counts_arrival": batches(live.counts_handler),
+        "counts_event": batches(lambda path: live.counts_handler(path, partials=live.event_partials)),
+        "latest_messages": batches(live.latest_handler),
+        "late_report": batches(live.late_handler),
+        "sliding_minute_counts": batches(live.sliding_handler),
+        "dedup": batches(live.seen_handler),
+        "heavy_hitters": batches(live.hitters_handler),
+        "archive": batches(lambda path: sinks.archive_handler(f"{path}/history", f"{path}/cached")),
+        "message_log": lambda records, out, trigger: sinks.start_message_log(
+            records, f"{out}/data", f"{out}/checkpoint", trigger
+        ),
+        "typed_ingest": lambda records, out, trigger: sinks.start_typed_ingest(
+            records, f"{out}/data", f"{out}/checkpoint", trigger
+        ),
+    }
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="geopulse", description=__doc__)
     sub = parser.add_subparsers(dest="command", required=True)
@@ -38,7 +72,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("tables_dir")
     run.add_argument("out")
+    stream = sub.add_parser("live", help="run a live-topic job")
+    stream.add_argument("job", choices=sorted(live_jobs()))
+    stream.add_argument("out")
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--records", help="folder or file of Parquet topic records")
+    source.add_argument("--servers", help="Kafka bootstrap servers")
+    stream.add_argument("--topic", default="messages")
+    stream.add_argument("--interval", default="5 seconds")
+    stream.add_argument("--once", action="store_true", help="drain what is there and stop")
     args = parser.parse_args(argv)
+    if args.command == "live":
+        return _run_live(args)
     registry = jobs()
     if args.command == "list":
         for name, fn in registry.items():
@@ -51,3 +96,20 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"geopulse-{args.job}").getOrCreate()
     registry[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.out)
     return 0
+
+
+def _run_live(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from geopulse.sources.topic import read_kafka_stream, read_record_stream
+    from geopulse.streaming.runner import drain
+
+    spark = SparkSession.builder.appName(f"geopulse-live-{args.job}").getOrCreate()
+    if args.records:
+        records = read_record_stream(spark, args.records)
+    else:
+        records = read_kafka_stream(spark, args.servers, args.topic)
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
+    query = live_jobs()[args.job](records, args.out, trigger)
+    drain(query)
+    return 0

@@ -15,3 +15,16 @@ def test_runs_a_job(spark, small_dir, tmp_root):
     out = f"{tmp_root}/cli_weights"
     assert cli.main(["run", "county_weights", small_dir, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_live_job_drains_records(spark, small_dir, tmp_root):
+    from geopulse.streaming import live
+
+    out = f"{tmp_root}/cli_live_view"
+    records = f"{small_dir}/stream_records.parquet"
+    assert cli.main(["live", "live_view", out, "--records", records, "--once"]) == 0
+    view = live.read_live_view(spark, f"{out}/data")
+    assert view.count() > 0
+    # A second run on the same checkpoint finds nothing new and keeps the view.
+    assert cli.main(["live", "live_view", out, "--records", records, "--once"]) == 0
+    assert live.read_live_view(spark, f"{out}/data").count() == view.count()
