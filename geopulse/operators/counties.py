@@ -52,8 +52,17 @@ def resolve_code(codes: DataFrame, code: str) -> DataFrame:
 
 
 def for_county(view: DataFrame, codes: DataFrame, code: str) -> DataFrame:
-    """Rows of ``view`` for the county with ``code``, matched exactly."""
-    return view.join(F.broadcast(resolve_code(codes, code)), list(LOCATION), "left_semi")
+    """Rows of ``view`` for the county with ``code``, matched exactly.
+
+    County codes are unique, so the code resolves to at most one (state,
+    county) pair; it becomes a literal filter that a stored view sorted by
+    county can answer from the matching row groups only.
+    """
+    found = resolve_code(codes, code).limit(2).collect()
+    if len(found) != 1:
+        return view.filter(F.lit(False))
+    state, county = found[0]["state"], found[0]["county"]
+    return view.filter((F.col("state") == F.lit(state)) & (F.col("county") == F.lit(county)))
 
 
 def cumulative_ranges(weights: DataFrame, weight_col: str = "weight", buckets: int = 64) -> DataFrame:

@@ -34,7 +34,9 @@ def weighted_county_sample(
     return K.weighted_sample(rows, county_weights(spark, tables_dir), seed).select("row_id", "state", "county")
 
 
-def _series(view: DataFrame, codes: DataFrame, code: str) -> DataFrame:
+def county_series(view: DataFrame, codes: DataFrame, code: str) -> DataFrame:
+    """One county's rows of a stored daily or monthly view, numbered in date
+    order (the chart query; the view stays sparse)."""
     picked = K.for_county(view, codes, code)
     w = Window.partitionBy("state", "county").orderBy("date")
     return picked.select(F.row_number().over(w).cast("int").alias("position"), "date", "count")
@@ -42,12 +44,12 @@ def _series(view: DataFrame, codes: DataFrame, code: str) -> DataFrame:
 
 def county_series_day(spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE) -> DataFrame:
     """One county's daily counts in date order, for the chart."""
-    return _series(daily_view(spark, tables_dir), _table(spark, tables_dir, "county_codes"), code)
+    return county_series(daily_view(spark, tables_dir), _table(spark, tables_dir, "county_codes"), code)
 
 
 def county_series_month(spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE) -> DataFrame:
     """One county's monthly counts in date order, for the chart."""
-    return _series(monthly_view(spark, tables_dir), _table(spark, tables_dir, "county_codes"), code)
+    return county_series(monthly_view(spark, tables_dir), _table(spark, tables_dir, "county_codes"), code)
 
 
 # Reference SQL (DuckDB dialect).

@@ -82,6 +82,12 @@ def recent_messages(spark: SparkSession, tables_dir: str, code: str = DEFAULT_CO
     """API query: the n latest messages of the county with ``code``."""
     top = latest_messages_stream(spark, tables_dir, n)
     codes = spark.read.parquet(table_path(tables_dir, "county_codes"))
+    return recent_for(top, codes, code, n)
+
+
+def recent_for(top: DataFrame, codes: DataFrame, code: str, n: int = 5) -> DataFrame:
+    """The API answer from a stored latest-messages table: the n latest
+    messages of the county with ``code``, with date and time keys."""
     picked = K.for_county(top, codes, code).filter(F.col("rank") <= n)
     return picked.select("rank", day_key("ts").alias("date"), time_key("ts").alias("time"), "message", "sender_id")
 

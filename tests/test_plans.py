@@ -46,3 +46,15 @@ def test_scan_is_pruned_and_filtered(spark, small_dir):
 def test_period_counts_scans_once(spark, small_dir):
     plan = _final_plan(history.period_counts(spark, small_dir))
     assert plan.count("FileScan") == 1 or "Reused" in plan
+
+
+def test_keyed_read_of_a_stored_view_is_pushed_down(spark, small_dir, tmp_root):
+    from geopulse.plans.counties import county_series
+
+    paths = history.rebuild_views(spark, small_dir, f"{tmp_root}/keyed_views", ("daily",))
+    view = spark.read.parquet(paths["daily"])
+    codes = spark.read.parquet(f"{small_dir}/county_codes.parquet")
+    plan = _plan(county_series(view, codes, "us-ca-001"))
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    assert "EqualTo(state,CA)" in scan and "EqualTo(county," in scan
+    assert county_series(view, codes, "no-such-code").count() == 0
