@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from geopulse.schema import BAD_TIMESTAMP, MALFORMED, MISSING_LOCATION
 
-# Wire fields looked up in every line.
-_FIELDS = ("state", "county", "timestamp", "rank", "creatorID", "messageID", "senderID", "sender_id", "message")
 _JSON_SPACE = " \t\r\n"
 
 
@@ -58,10 +56,12 @@ def classify(lines: DataFrame, value_col: str = "value", live_sender_first: bool
     ``sender_id`` takes ``senderID`` and falls back to ``sender_id``; with
     ``live_sender_first`` the order is reversed, as for topic records.
 
-    The parse and the field lookups are produced by generators (one row in,
-    one row out). Filters on the result, such as ``reason IS NULL``, cannot be
-    pushed below a generator, so each line is parsed exactly once instead of
-    once per reference in a pushed-down predicate.
+    The parse and the fields that decide validity (state, county, timestamp)
+    are produced by generators (one row in, one row out). Filters on the
+    result, such as ``reason IS NULL``, cannot be pushed below a generator,
+    so each line is parsed exactly once. The other fields are plain
+    projections of the parsed value, which the optimizer drops when a query
+    does not use them.
     """
     value = F.col(value_col)
     j = F.col("_gp_json")
@@ -70,16 +70,20 @@ def classify(lines: DataFrame, value_col: str = "value", live_sender_first: bool
     def field(n: str) -> Column:
         return F.expr(f"variant_get(_gp_json, '$.{n}')")
 
+    core = ("state", "county", "timestamp")
     ts_kind = F.schema_of_variant(field("timestamp"))
     looked_up = F.struct(
         (j.isNotNull() & F.ltrim(value, F.lit(_JSON_SPACE)).startswith("{")).alias("_gp_object"),
-        *[field(n).alias(_f(n)) for n in _FIELDS],
-        *[F.schema_of_variant(field(n)).alias(_k(n)) for n in _FIELDS],
+        *[field(n).alias(_f(n)) for n in core],
+        *[F.schema_of_variant(field(n)).alias(_k(n)) for n in core],
         F.when(ts_kind.eqNullSafe("ARRAY<BIGINT>"), F.try_variant_get(field("timestamp"), "$", "array<int>")).alias(
             "_gp_parts"
         ),
     )
-    staged = parsed.select("*", F.inline(F.array(looked_up))).drop("_gp_json")
+    staged = parsed.select("*", F.inline(F.array(looked_up)))
+    rest = ("rank", "creatorID", "messageID", "senderID", "sender_id", "message")
+    staged = staged.select("*", *[field(n).alias(_f(n)) for n in rest])
+    staged = staged.select("*", *[F.schema_of_variant(F.col(_f(n))).alias(_k(n)) for n in rest])
     ts_present = F.col(_f("timestamp")).isNotNull() & ~F.col(_k("timestamp")).eqNullSafe("VOID")
     senders = [_typed("senderID", "BIGINT", "bigint"), _typed("sender_id", "BIGINT", "bigint")]
     if live_sender_first:
