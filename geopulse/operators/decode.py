@@ -64,16 +64,21 @@ def classify(lines: DataFrame, value_col: str = "value", live_sender_first: bool
     does not use them.
     """
     value = F.col(value_col)
-    j = F.col("_gp_json")
-    parsed = lines.select("*", F.explode(F.array(F.try_parse_json(value))).alias("_gp_json"))
+    # The line is parsed wrapped in brackets: a valid line is an array of
+    # exactly one element. This one parse also rejects text after the
+    # object (a second value, a stray brace or comma), which a plain parse
+    # would ignore.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    parsed = lines.select("*", F.explode(F.array(wrapped)).alias("_gp_json"))
 
     def field(n: str) -> Column:
-        return F.expr(f"variant_get(_gp_json, '$.{n}')")
+        return F.expr(f"variant_get(_gp_json, '$[0].{n}')")
 
+    single = F.expr("variant_get(_gp_json, '$[0]')").isNotNull() & F.expr("variant_get(_gp_json, '$[1]')").isNull()
     core = ("state", "county", "timestamp")
     ts_kind = F.schema_of_variant(field("timestamp"))
     looked_up = F.struct(
-        (j.isNotNull() & F.ltrim(value, F.lit(_JSON_SPACE)).startswith("{")).alias("_gp_object"),
+        (single & F.ltrim(value, F.lit(_JSON_SPACE)).startswith("{")).alias("_gp_object"),
         *[field(n).alias(_f(n)) for n in core],
         *[F.schema_of_variant(field(n)).alias(_k(n)) for n in core],
         F.when(ts_kind.eqNullSafe("ARRAY<BIGINT>"), F.try_variant_get(field("timestamp"), "$", "array<int>")).alias(

@@ -36,6 +36,12 @@ CASES = [
     (GOOD.replace("San Mateo County", 'Harlan, \\"North\\" County'), None),
     (GOOD.replace('"message":"park at two"', '"message":"x","client":"bulk-1"'), None),
     ("  " + GOOD, None),
+    ('{"state": "CA"} x', "malformed"),
+    (GOOD + " " + GOOD, "malformed"),
+    (GOOD + ", " + GOOD, "malformed"),
+    (GOOD + "}", "malformed"),
+    (GOOD + ",", "malformed"),
+    (GOOD + " ", None),
 ]
 
 
