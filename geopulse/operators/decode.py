@@ -74,7 +74,9 @@ def classify(lines: DataFrame, value_col: str = "value", live_sender_first: bool
     def field(n: str) -> Column:
         return F.expr(f"variant_get(_gp_json, '$[0].{n}')")
 
-    single = F.expr("variant_get(_gp_json, '$[0]')").isNotNull() & F.expr("variant_get(_gp_json, '$[1]')").isNull()
+    # A line starting with "{" whose bracketed parse succeeded has an object
+    # as its first element; a second element means text after the object.
+    single = F.col("_gp_json").isNotNull() & F.expr("variant_get(_gp_json, '$[1]')").isNull()
     core = ("state", "county", "timestamp")
     ts_kind = F.schema_of_variant(field("timestamp"))
     looked_up = F.struct(
