@@ -53,7 +53,8 @@ def start_message_log(records: DataFrame, out: str, checkpoint: str, trigger: di
 
 def ingest_rows(records: DataFrame) -> DataFrame:
     """Typed rows for messages and quarantine rows (raw value, reason) for the
-    rest, told apart by ``kind``."""
+    rest, told apart by ``kind``. Messages also keep their parsed payload as
+    a VARIANT, so fields outside the typed columns stay queryable."""
     c = decode_records(records)
     ok = F.col("reason").isNull()
     return c.select(
@@ -70,6 +71,7 @@ def ingest_rows(records: DataFrame) -> DataFrame:
         F.when(ok, day_key("ts")).alias("date"),
         F.when(~ok, F.col("value")).alias("value"),
         "reason",
+        F.when(ok, F.try_parse_json("value")).alias("payload"),
     )
 
 
@@ -94,6 +96,18 @@ def read_typed(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def read_payload_fields(spark: SparkSession, out: str, fields: dict[str, str]) -> DataFrame:
+    """Fields of the stored message payloads that the typed columns do not
+    carry, e.g. ``{"client": "string"}``: one column per field, with the
+    record's partition and offset."""
+    typed = spark.read.parquet(out).filter(F.col("kind") == "message")
+    return typed.select(
+        "topic_partition",
+        "record_offset",
+        *[F.try_variant_get("payload", f"$.{name}", kind).alias(name) for name, kind in fields.items()],
+    )
+
+
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).filter(F.col("kind") == "rejected").select(
         "topic_partition", "record_offset", "value", "reason"

@@ -151,3 +151,19 @@ def test_sql_per_batch_sums_to_whole_stream(spark, small_dir, record_files, tmp_
     records = live.valid_records(read_records(spark, table_path(small_dir, "stream_records")))
     whole = records.groupBy("state", "county").agg(F.count("message").alias("count")).toPandas()
     assert diff(summed, whole) == ([], [])
+
+
+def test_typed_ingest_keeps_extra_fields_queryable(spark, small_dir, tmp_root):
+    base = f"{tmp_root}/ingest"
+    stream = read_record_stream(spark, table_path(small_dir, "stream_records"))
+    drain(sinks.start_typed_ingest(stream, f"{base}/out", f"{base}/ck"))
+    typed = sinks.read_typed(spark, f"{base}/out")
+    extra = sinks.read_payload_fields(spark, f"{base}/out", {"client": "string", "app": "string", "state": "string"})
+    assert extra.count() == typed.count()
+    joined = typed.join(extra.withColumnRenamed("state", "payload_state"), ["topic_partition", "record_offset"])
+    assert joined.filter(F.col("state") != F.col("payload_state")).count() == 0
+    raw = read_records(spark, table_path(small_dir, "stream_records"))
+    with_client = raw.filter(F.col("value").contains('"client"')).count() + raw.filter(F.col("value").contains('"app"')).count()
+    assert extra.filter(F.col("client").isNotNull() | F.col("app").isNotNull()).count() <= with_client
+    quarantined = sinks.read_quarantine(spark, f"{base}/out")
+    assert typed.count() + quarantined.count() == raw.count()
