@@ -16,9 +16,10 @@ def timestamp_parts(ts: Column | str) -> Column:
     return F.array(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t))
 
 
-def encode_messages(messages: DataFrame) -> DataFrame:
-    """Bulk-shape JSON lines: county, state, rank, timestamp, creatorID,
-    messageID, senderID, message; nulls are written as JSON null."""
+def bulk_json() -> Column:
+    """A typed message as a bulk-shape JSON line: county, state, rank,
+    timestamp, creatorID, messageID, senderID, message; nulls are written as
+    JSON null."""
     body = F.struct(
         F.col("county"),
         F.col("state"),
@@ -29,7 +30,12 @@ def encode_messages(messages: DataFrame) -> DataFrame:
         F.col("sender_id").alias("senderID"),
         F.col("message"),
     )
-    return messages.select(F.to_json(body, _KEEP_NULLS).alias("value"))
+    return F.to_json(body, _KEEP_NULLS)
+
+
+def encode_messages(messages: DataFrame) -> DataFrame:
+    """Bulk-shape JSON lines of typed messages."""
+    return messages.select(bulk_json().alias("value"))
 
 
 def encode_live_messages(messages: DataFrame) -> DataFrame:

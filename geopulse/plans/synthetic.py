@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geopulse.operators import synthesis
 from geopulse.operators.counties import county_weights
 from geopulse.operators.decode import classify, decode_messages
-from geopulse.operators.encode import encode_live_messages, encode_messages
+from geopulse.operators.encode import bulk_json, encode_live_messages, encode_messages
 from geopulse.plans.history import history_typed_copy
 from geopulse.session import new_work_dir, table_path
 from geopulse.sources.lines import history_lines
@@ -23,7 +23,7 @@ def write_history_files(messages: DataFrame, out: str) -> None:
     its own log and would ignore these files.
     """
     (
-        messages.select("file_no", _bulk_json().alias("value"))
+        messages.select("file_no", bulk_json().alias("value"))
         .repartition("file_no")
         .write.mode("overwrite")
         .partitionBy("file_no")
@@ -35,31 +35,13 @@ def append_history(messages: DataFrame, out: str, rows_per_file: int = 375_000)
     """Add bulk-shape JSON-line files of at most ``rows_per_file`` lines to a
     history folder (one that no stream writes to)."""
     (
-        messages.select(_bulk_json().alias("value"))
+        messages.select(bulk_json().alias("value"))
         .write.mode("append")
         .option("maxRecordsPerFile", rows_per_file)
         .text(out)
     )
 
 
-def _bulk_json():
-    from geopulse.operators.encode import _KEEP_NULLS, timestamp_parts
-
-    return F.to_json(
-        F.struct(
-            F.col("county"),
-            F.col("state"),
-            F.col("rank"),
-            timestamp_parts("ts").alias("timestamp"),
-            F.col("creator_id").alias("creatorID"),
-            F.col("message_id").alias("messageID"),
-            F.col("sender_id").alias("senderID"),
-            F.col("message"),
-        ),
-        _KEEP_NULLS,
-    )
-
-
 def synthesize_messages(
     spark: SparkSession,
     tables_dir: str,
