@@ -55,11 +55,12 @@ def maintain_live_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_live_view(spark, f"{work}/view")
 
 
-def activity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every coded county with its count in the latest arrival interval."""
+def activity_map(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
+    """Every coded county with its count in the latest arrival interval, or
+    in the interval starting at ``as_of`` (epoch seconds) when given."""
     view = maintain_live_view(spark, tables_dir)
     codes = spark.read.parquet(table_path(tables_dir, "county_codes"))
-    return live.activity_map(view, codes)
+    return live.activity_map(view, codes, as_of)
 
 
 def activity_map_event(spark: SparkSession, tables_dir: str) -> DataFrame:

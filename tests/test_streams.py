@@ -167,3 +167,13 @@ def test_typed_ingest_keeps_extra_fields_queryable(spark, small_dir, tmp_root):
     assert extra.filter(F.col("client").isNotNull() | F.col("app").isNotNull()).count() <= with_client
     quarantined = sinks.read_quarantine(spark, f"{base}/out")
     assert typed.count() + quarantined.count() == raw.count()
+
+
+def test_activity_map_as_of_an_idle_interval(spark, small_dir):
+    from geopulse.plans import live as live_jobs
+
+    latest = live_jobs.activity_map(spark, small_dir).agg(F.sum("count")).first()[0]
+    idle = live_jobs.activity_map(spark, small_dir, as_of=0)
+    assert idle.agg(F.sum("count")).first()[0] == 0
+    assert idle.count() == spark.read.parquet(table_path(small_dir, "county_codes")).count()
+    assert latest >= 0
