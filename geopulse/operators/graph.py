@@ -2,9 +2,8 @@
 
 Each iteration is a join plus an aggregation; lineage is cut with
 ``checkpoint()`` (the session's checkpoint folder) so long runs stay cheap to
-plan and survive lost executors. A node table is broadcast only when its
-row count is below a limit; otherwise the planner shuffles and adaptive
-execution splits skewed keys (a very active user).
+plan and survive lost executors. The planner decides from table sizes what to
+broadcast, and adaptive execution splits skewed keys (a very active user).
 """
 
 from __future__ import annotations
@@ -12,40 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_NODES = 2_000_000
 
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODES else df
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``edges`` has ``src`` and ``dst``; edges are undirected. Each round takes
-    the minimum label over a node's neighbours, then jumps each label to its
-    own label (pointer jumping), which shortens long chains quickly.
+    ``edges`` has ``src`` and ``dst``; edges are undirected. Rounds alternate
+    between linking a node's larger neighbours and its smaller ones to the
+    smallest id among them. Both keep components whole and flatten them to stars
+    in a number of rounds that grows with the logarithm of their size, long
+    chains included. Ends when nothing changes and raises an error if
+    that takes more than ``max_rounds``.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    n = labels.count()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).filter(F.col("id").isNotNull()).distinct()
+    links = edges.filter(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to"))
+    links = links.distinct().checkpoint()
+    seen = None
     for _ in range(max_rounds):
-        small = _maybe_broadcast(labels, n)
-        via = und.join(small.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nl"))
-        stepped = labels.join(via.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = stepped.alias("a").join(
-            _maybe_broadcast(stepped, n).alias("b"), F.col("a.label") == F.col("b.id"), "left"
-        ).select(F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        links = _link(both, F.col("to") > F.col("node"), both)
+        links = _link(links, F.lit(True), links).checkpoint()
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return nodes.join(links.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("to", "id").alias("label"))
+        seen = state
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def _link(links: DataFrame, which, around: DataFrame) -> DataFrame:
+    """Link each node and those neighbours that meet ``which`` to the smallest id around the node."""
+    least = around.groupBy("node").agg(F.min("to").alias("least")).withColumn("least", F.least("least", "node"))
+    moved = links.filter(which).join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+    own = least.select("node", F.col("least").alias("to"))
+    return moved.unionByName(own).filter(F.col("node") != F.col("to")).distinct()
 
 
 def pagerank(
@@ -60,7 +57,8 @@ def pagerank(
 
     Out-weights are normalised per source; the rank of nodes without out
     edges is spread uniformly; ranks sum to 1. Iterates until the total
-    change is below ``tol``.
+    change is below ``tol`` and raises an error if that takes more than
+    ``max_iter`` rounds.
     """
     nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     edges = edges.filter(F.col("weight") > 0)
@@ -75,7 +73,7 @@ def pagerank(
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_iter):
         flow = (
-            links.join(_maybe_broadcast(ranks.select(F.col("id").alias("src"), "rank"), n), "src")
+            links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
         )
@@ -89,5 +87,5 @@ def pagerank(
         ).first()
         ranks, dangling = fresh, stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks did not settle in {max_iter} rounds")
