@@ -94,8 +94,13 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit symbol for each byte, for ``run_hashes``."""
+    return _CODE[data]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans that are in order and don't overlap."""
+    """64-bit hashes of byte spans whose starts and ends are in order."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
