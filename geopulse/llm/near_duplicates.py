@@ -10,8 +10,9 @@ chance collisions, rules out most candidates; the rest are confirmed on full set
 
 Documents with equal sets form one class and only its first document is compared.
 In each band bucket all members are compared with the first one. Members that this
-leaves in different groups are then compared with each other, so that every
-link found by the bands counts, while a large group of copies needs few comparisons.
+leaves in different groups are then compared with each other in blocks, and one
+link between two groups is enough: every link found by the bands counts, and
+pairs within a group are never listed.
 
 Texts of fewer words are one shingle; null and empty texts are linked with nothing.
 ``doc_id`` identifies documents; rows that repeat an id share a group.
@@ -20,6 +21,7 @@ Texts of fewer words are one shingle; null and empty texts are linked with nothi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ MANTISSA = 10
 COLLISION = 2.0**-MANTISSA / 3
 #: Estimates have a standard error of 0.035 at similarity 0.8; this many of them are allowed for.
 ERRORS = 5
+#: Documents of a bucket that are compared together.
+BLOCK_SETS = 512
 _SALT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -162,6 +166,51 @@ def _confirm(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int
     return stored(_both(likely, sets, "shingles").select("one", "two", "left", "right").mapInArrow(exact, "one long, two long"), "confirmed_pairs", batch_rows=500)
 
 
+def _links_between(labels: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """One link, if there is any, for each pair of labels: rows of two labels."""
+    sizes = np.array([len(x) for x in sets])
+    shingles, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, wanted = np.repeat(np.arange(len(sets)), sizes), times[column] > 1
+    row, column = row[wanted], (np.cumsum(times > 1) - 1)[column[wanted]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for low in range(0, int((times > 1).sum()), 4096):
+        part = slice(*np.searchsorted(column, [low, low + 4096]))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[part], column[part] - low] = 1
+        common += holds @ holds.T
+    alike = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    one, two = np.nonzero(alike & (labels[:, None] < labels))
+    return np.unique(np.column_stack([labels[one], labels[two]]), axis=0)
+
+
+def _across(around: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a bucket, and so its first document, but no group yet.
+
+    ``around`` has the first document of each bucket (``one``) with the members
+    (``two``). Members are compared in blocks, so the largest group fits a task.
+    """
+    labelled = around.join(groups, "two", "left").withColumn("label", F.coalesce("label", "two"))
+    several = labelled.groupBy("one").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
+    several = several.filter(F.col("low") < F.col("high")).select("one", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+    rows = labelled.join(several, "one").withColumn("block", F.pmod(F.xxhash64("two"), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("one", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "label", F.col("two").alias("doc_id"))
+    rows = rows.join(sets, "doc_id").repartition("one", "p", "q").sortWithinPartitions("one", "p", "q")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("one", "p", "q", "label", "shingles")
+        every = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in names), strict=True))
+        for _, group in groupby(every, key=lambda r: r[:3]):
+            labels, sets = zip(*(r[3:] for r in group), strict=True)
+            if len(set(labels)) > 1:
+                found = _links_between(np.array(labels), [np.frombuffer(x, np.uint64) for x in sets], percent)
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["one", "two"])
+
+    return stored(rows.mapInArrow(run, "one long, two long"), "links_across", batch_rows=500)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of each document.
 
@@ -174,26 +223,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     same = ["n_shingles", "a", "b"]
     classes = sketches.filter(F.col("n_shingles") > 0).groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers"))
     classes = stored(classes, "sketch_classes")
-    shared = broadcast_filter(in_several(_band_rows(classes)), "hash")
+    shared = broadcast_filter(in_several(_band_rows(classes).select("hash", F.lit(False).alias("several"))), "hash")
     members = stored(_band_rows(classes, shared), "band_members")
     sets = stored(_sets_of(docs, members.select("doc_id").distinct(), size), "shingle_sets")
 
-    def sizes_fit(a, b):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
     hubs = members.groupBy("hash").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"))
-    pairs = members.join(hubs, "hash").filter((F.col("doc_id") != F.col("hub.doc_id")) & sizes_fit(F.col("n_shingles"), F.col("hub.n_shingles")))
-    pairs = stored(pairs.select(F.col("hub.doc_id").alias("one"), F.col("doc_id").alias("two")).distinct(), "hub_pairs")
-    links = _confirm(pairs, classes, sets, percent)
-
-    groups = connected_components(links.select(F.col("one").alias("src"), F.col("two").alias("dst"))).withColumnRenamed("id", "doc_id")
-    grouped = members.join(groups, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    mixed_keys = grouped.groupBy("hash").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter(F.col("low") < F.col("high")).select("hash")
-    grouped = stored(grouped.join(mixed_keys, "hash"), "mixed_buckets")
-    one, two = grouped.alias("x"), grouped.alias("y")
-    across = (F.col("x.hash") == F.col("y.hash")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.label") != F.col("y.label"))
-    rest = one.join(two, across & sizes_fit(F.col("x.n_shingles"), F.col("y.n_shingles"))).select(F.col("x.doc_id").alias("one"), F.col("y.doc_id").alias("two"))
-    more = _confirm(rest.distinct().join(pairs, ["one", "two"], "left_anti"), classes, sets, percent)
+    around = members.join(hubs, "hash").select(F.col("hub.doc_id").alias("one"), F.col("doc_id").alias("two"), F.col("hub.n_shingles").alias("n"), "n_shingles")
+    around = stored(around.distinct(), "hub_pairs")
+    fits = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent
+    links = _confirm(around.filter((F.col("one") != F.col("two")) & fits), classes, sets, percent)
+    groups = stored(connected_components(links.select(F.col("one").alias("src"), F.col("two").alias("dst"))), "first_groups")
+    more = _across(around.select("one", "two"), groups.withColumnRenamed("id", "two"), sets, percent)
 
     links = links.unionByName(more).select(F.col("one").alias("src"), F.col("two").alias("dst"))
     groups = connected_components(links).withColumnRenamed("id", "first")
