@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm.filters import broadcast_filter, in_several, passes
-from geopulse.llm.tables import read, utf8
+from geopulse.llm.filters import broadcast_filter, in_several, join_some, once, passes
+from geopulse.llm.tables import read, stored, utf8
 from geopulse.llm.words import Words, lowest, pieces, run_hashes
 
 WINDOW = 13
@@ -38,11 +38,14 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return run_hashes(words.hashes, WINDOW)[inside], marks[inside], inside
 
 
-def _distinct(hashes: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
+def _distinct(hashes: np.ndarray, documents: np.ndarray, first_only: bool = False) -> pa.RecordBatch:
+    """Each hash with every document that has it, or with the first one only."""
     order = np.lexsort((documents, hashes))
     hashes, documents = hashes[order], documents[order]
     new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (documents[1:] != documents[:-1])
+    new[1:] = hashes[1:] != hashes[:-1]
+    if not first_only:
+        new[1:] |= documents[1:] != documents[:-1]
     return pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64)), pa.array(documents[new])], names=["hash", "doc_id"])
 
 
@@ -52,37 +55,35 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
             for piece in pieces(batch.column("text")):
                 words = piece.words()
                 _, mark, start = _windows(words)
-                document = ids[piece.first + words.documents()[start]]
+                document = words.documents()[start]
                 # Neighbouring windows mostly share their mark.
                 new = np.ones(len(mark), bool)
                 new[1:] = (mark[1:] != mark[:-1]) | (document[1:] != document[:-1])
-                yield _distinct(mark[new], document[new])
+                yield once(mark[new], document[new])
 
-    shared = broadcast_filter(in_several(texts.mapInArrow(marks, "hash long, doc_id long")), "hash")
+    shared = broadcast_filter(in_several(texts.mapInArrow(marks, "hash long, several boolean")), "hash")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch], first_only: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for piece in pieces(batch.column("text")):
                 words = piece.words()
                 window, mark, start = _windows(words)
                 may = passes(shared.value, mark)
-                yield _distinct(window[may], ids[piece.first + words.documents()[start[may]]])
+                yield _distinct(window[may], ids[piece.first + words.documents()[start[may]]], first_only)
 
-    found = texts.mapInArrow(windows, "hash long, doc_id long")
-    first = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    first = first.filter(F.col("first") < F.col("last")).select("hash", "first")
+    first = texts.mapInArrow(lambda b: windows(b, True), "hash long, doc_id long").groupBy("hash").agg(F.min("doc_id").alias("first"))
+    found = texts.mapInArrow(lambda b: windows(b, False), "hash long, doc_id long")
     return found.join(first, "hash").filter(F.col("doc_id") > F.col("first")).select("doc_id", "hash")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, text``: each document without repeated passages, its words joined by one space."""
     removed = repeated_windows(docs).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("hash").alias("repeated"))
-    rows = docs.select("doc_id", utf8(F.col("text")).alias("text")).join(removed, F.col("doc_id") == F.col("of"), "left")
+    rows = join_some(docs.select("doc_id", utf8(F.col("text")).alias("text")), stored(removed, "repeated_windows"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
