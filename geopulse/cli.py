@@ -9,6 +9,10 @@ runs a live-topic job continuously, one micro-batch per ``--interval``
 (default 5 seconds), with its checkpoint under OUT so a restart resumes where
 it stopped; ``--once`` drains what is there and stops.
 
+``python -m geopulse rebuild ROOT STORE`` counts all history files under ROOT into
+the daily and monthly views of STORE; ``refresh ROOT STORE`` adds the pending
+files that the store has not seen. Both can be run again at any time.
+
 Session settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or ``spark-defaults.conf``.
 """
@@ -81,7 +85,13 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--topic", default="messages")
     stream.add_argument("--interval", default="5 seconds")
     stream.add_argument("--once", action="store_true", help="drain what is there and stop")
+    for name, text in (("rebuild", "recount all history files into a view store"), ("refresh", "add new pending files to a view store")):
+        views = sub.add_parser(name, help=text)
+        views.add_argument("root", help="folder that holds the history and pending folders of text files")
+        views.add_argument("store", help="lasting folder of the views")
     args = parser.parse_args(argv)
+    if args.command in ("rebuild", "refresh"):
+        return _run_views(args)
     if args.command == "live":
         return _run_live(args)
     registry = jobs()
@@ -98,6 +108,21 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _run_views(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from geopulse.operators.views import new_pending_lines, rebuild_store, refresh_store
+    from geopulse.sources.lines import HISTORY, PENDING, read_line_files
+
+    spark = SparkSession.builder.appName(f"geopulse-{args.command}").getOrCreate()
+    if args.command == "rebuild":
+        version = rebuild_store(read_line_files(spark, args.root, (HISTORY, PENDING)), args.store)
+    else:
+        version = refresh_store(new_pending_lines(spark, args.root, args.store), args.store)
+    print(f"{args.store}: version {version}")
+    return 0
+
+
 def _run_live(args) -> int:
     from pyspark.sql import SparkSession
 

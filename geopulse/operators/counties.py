@@ -11,7 +11,6 @@ from geopulse.functions.report import grouped_int, line_weight, report_fields, s
 LOCATION = ("state", "county")
 
 # Broadcast a dimension only below this many rows; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def read_county_report(spark, path: str) -> DataFrame:
@@ -91,13 +90,12 @@ def weighted_sample(rows: DataFrame, weights: DataFrame, seed: int, id_col: str
     """Give every row a (state, county) drawn with probability weight / total.
 
     Each row draws an integer in [0, total) from a hash of its id; the county
-    whose range holds it is found with an equi-join on a coarse slot number
-    (broadcast, the dimension is checked against a row limit) followed by a
+    whose range holds it is found with an equi-join on a coarse slot number followed by a
     range filter, so no nested-loop join is needed.
     """
     ranged = cumulative_ranges(weights).persist()
-    stats = ranged.agg(F.max("hi").alias("total"), F.count(F.lit(1)).alias("n")).first()
-    total, n = int(stats["total"] or 0), int(stats["n"])
+    stats = ranged.agg(F.max("hi").alias("total")).first()
+    total = int(stats["total"] or 0)
     if total <= 0:
         ranged.unpersist()
         raise ValueError("the county weights are empty")
@@ -110,8 +108,6 @@ def weighted_sample(rows: DataFrame, weights: DataFrame, seed: int, id_col: str
             "_slot"
         ),
     )
-    if n <= BROADCAST_ROW_LIMIT:
-        spans = F.broadcast(spans)
     drawn = rows.withColumn("_draw", uniform_int(seed, "county", total, F.col(id_col))).withColumn(
         "_slot", (F.col("_draw") / width).cast("long")
     )

@@ -3,8 +3,8 @@
 Each line is parsed once into a VARIANT; every field is then looked up once
 and type-checked inside generated code. A line is a message when it is a JSON
 object whose ``state`` and ``county`` are strings and whose ``timestamp`` is
-six integers forming a real date-time (second 60 is read as 59). Both wire
-shapes are accepted: bulk files spell the sender ``senderID``, live traffic
+six integers forming a real date-time (second 60 is read as 59). Of a repeated
+key the last value counts. Both wire shapes are accepted: bulk files spell the sender ``senderID``, live traffic
 ``sender_id``. Number fields that are missing or not integers become NULL.
 Rejected lines keep the raw text and get one reason:
 
@@ -50,11 +50,14 @@ def _timestamp() -> Column:
     )
 
 
-def classify(lines: DataFrame, value_col: str = "value", live_sender_first: bool = False) -> DataFrame:
+def classify(
+    lines: DataFrame, value_col: str = "value", live_sender_first: bool = False, with_object: bool = False
+) -> DataFrame:
     """Add the message columns and ``reason`` (NULL for a valid message).
 
     ``sender_id`` takes ``senderID`` and falls back to ``sender_id``; with
     ``live_sender_first`` the order is reversed, as for topic records.
+    ``with_object`` adds ``is_object``: whether the line is a JSON object at all.
 
     The parse and the fields that decide validity (state, county, timestamp)
     are produced by generators (one row in, one row out). Filters on the
@@ -64,6 +67,7 @@ def classify(lines: DataFrame, value_col: str = "value", live_sender_first: bool
     does not use them.
     """
     value = F.col(value_col)
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The line is parsed wrapped in brackets: a valid line is an array of
     # exactly one element. This one parse also rejects text after the
     # object (a second value, a stray brace or comma), which a plain parse
@@ -76,7 +80,10 @@ def classify(lines: DataFrame, value_col: str = "value", live_sender_first: bool
 
     # A line starting with "{" whose bracketed parse succeeded has an object
     # as its first element; a second element means text after the object.
-    single = F.col("_gp_json").isNotNull() & F.expr("variant_get(_gp_json, '$[1]')").isNull()
+    # A stray bracket after the object would close the wrapper early, but it
+    # cannot close an object wrapper as well.
+    closed = ~value.rlike(r"\}\s*\]") | F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    single = F.col("_gp_json").isNotNull() & F.expr("variant_get(_gp_json, '$[1]')").isNull() & closed
     core = ("state", "county", "timestamp")
     ts_kind = F.schema_of_variant(field("timestamp"))
     looked_up = F.struct(
@@ -113,7 +120,10 @@ def classify(lines: DataFrame, value_col: str = "value", live_sender_first: bool
         .when(F.col("state").isNull() | F.col("county").isNull(), F.lit(MISSING_LOCATION))
     )
     helpers = [c for c in typed.columns if c.startswith("_gp_")]
-    return typed.withColumn("reason", reason).drop(*helpers)
+    typed = typed.withColumn("reason", reason)
+    if with_object:
+        typed = typed.withColumn("is_object", F.coalesce("_gp_object", F.lit(False)))
+    return typed.drop(*helpers)
 
 
 def valid_messages(classified: DataFrame) -> DataFrame:

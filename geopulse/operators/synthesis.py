@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.draws import uniform_int
-from geopulse.operators.counties import BROADCAST_ROW_LIMIT, weighted_sample
+from geopulse.operators.counties import weighted_sample
 
 # Default seasonal model: relative weights of each year, month (January
 # first), weekday (Monday first) and hour of day (0 to 23).
@@ -113,8 +113,6 @@ def synthesize(
     if count == 0:
         texts.unpersist()
         raise ValueError("the phrase pool is empty")
-    if count <= BROADCAST_ROW_LIMIT:
-        texts = F.broadcast(texts)
     rows = rows.withColumn("_idx", uniform_int(seed, "phrase", count, F.col("row_id")))
     rows = rows.join(texts.select("_idx", F.col("body").alias("message")), "_idx")
     return rows.select(

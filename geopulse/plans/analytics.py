@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from geopulse.operators import approx, periods, profiles, quality
 from geopulse.operators.decode import classify, valid_messages
@@ -149,14 +150,15 @@ def sample_messages_per_county(
 ) -> DataFrame:
     """About ``fraction`` of each county's messages, at least one per county.
 
-    Each stored line's position identifies it, so exact repeats are drawn
-    independently and the same seed gives the same rows without a shuffle.
+    A line is told apart by its file, its text and, for exact repeats, a running
+    number, so the same seed gives the same rows however the lines are stored.
     """
-    lines = in_folder(read_line_table(spark, tables_dir, with_position=True), HISTORY)
-    messages = valid_messages(classify(lines))
+    lines = in_folder(read_line_table(spark, tables_dir), HISTORY).withColumn("line", F.xxhash64("value"))
+    repeats = Window.partitionBy("file_path", "line").orderBy("line")
+    messages = valid_messages(classify(lines)).withColumn("repeat", F.row_number().over(repeats))
     sample = approx.stratified_sample(
-        messages.select("state", "county", "ts", "sender_id", "message", "file_path", "line_pos"),
-        identity=["line_pos"],
+        messages.select("state", "county", "ts", "sender_id", "message", "file_path", "line", "repeat"),
+        identity=["file_path", "line", "repeat"],
         fraction=fraction,
         seed=seed,
     )

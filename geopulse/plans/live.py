@@ -125,7 +125,7 @@ def message_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-county message log filled from the live topic."""
     work = new_work_dir(spark, "message_log")
     drain(sinks.start_message_log(_records(spark, tables_dir), f"{work}/log", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/log").select(
+    return sinks.read_message_log(spark, f"{work}/log").select(
         "state", "county", F.col("date").cast("int").alias("date"), "time", "message", "sender_id",
         "topic_partition", "record_offset",
     )
@@ -160,7 +160,7 @@ def live_counts_event_watermark(spark: SparkSession, tables_dir: str, delay: str
     work = new_work_dir(spark, "watermarked")
     q = sinks.start_watermarked_counts(_records(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint", delay=delay)
     drain(q)
-    return spark.read.parquet(f"{work}/counts")
+    return spark.read.schema("interval_id long, state string, county string, count long").parquet(f"{work}/counts")
 
 
 # Reference SQL (DuckDB dialect) over the records as a table.

@@ -22,20 +22,11 @@ HISTORY = "history"
 PENDING = "cached"
 
 
-def read_line_table(
-    spark: SparkSession, tables_dir: str, name: str = "message_lines", with_position: bool = False
-) -> DataFrame:
+def read_line_table(spark: SparkSession, tables_dir: str, name: str = "message_lines") -> DataFrame:
     """Lines stored as a Parquet table (file_path, value, file_time).
-
-    With ``with_position`` a ``line_pos`` column identifies each stored line
-    (table file name and row index): stable across runs and partitionings,
-    and different for exact repeats of a line.
     """
     table = spark.read.parquet(table_path(tables_dir, name))
-    cols = [F.col("file_path"), F.col("value"), F.col("file_time")]
-    if with_position:
-        cols.append(F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias("line_pos"))
-    return spread(with_instant(table.select(*cols), "file_time"))
+    return spread(with_instant(table.select("file_path", "value", "file_time"), "file_time"))
 
 
 def spread(df: DataFrame) -> DataFrame:

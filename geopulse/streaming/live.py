@@ -28,7 +28,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 def located_records(records: DataFrame) -> DataFrame:
     """Records that are JSON objects with string state and county, whatever
     their timestamp (what the arrival-time counts consult)."""
-    return decode_records(records).filter(F.col("state").isNotNull() & F.col("county").isNotNull())
+    decoded = classify(records, live_sender_first=True, with_object=True)
+    return decoded.filter(F.col("is_object") & F.col("state").isNotNull() & F.col("county").isNotNull()).drop("is_object")
 
 
 def valid_records(records: DataFrame) -> DataFrame:

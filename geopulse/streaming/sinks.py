@@ -81,8 +81,20 @@ def start_typed_ingest(records: DataFrame, out: str, checkpoint: str, trigger: d
     return _start_files(ingest_rows(records), out, checkpoint, ["kind", "date"], trigger)
 
 
+def _ingested(spark: SparkSession, out: str) -> DataFrame:
+    """The ingest table, which may hold no row yet."""
+    empty = spark.createDataFrame([], "topic_partition int, record_offset long, record_time timestamp, value string")
+    return spark.read.schema(ingest_rows(empty).schema).parquet(out)
+
+
+def read_message_log(spark: SparkSession, out: str) -> DataFrame:
+    """The message log, which may hold no row yet."""
+    empty = spark.createDataFrame([], "topic_partition int, record_offset long, record_time timestamp, value string")
+    return spark.read.schema(log_rows(empty).schema).parquet(out)
+
+
 def read_typed(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).filter(F.col("kind") == "message").select(
+    return _ingested(spark, out).filter(F.col("kind") == "message").select(
         "topic_partition",
         "record_offset",
         "record_time",
@@ -100,7 +112,7 @@ def read_payload_fields(spark: SparkSession, out: str, fields: dict[str, str]) -
     """Fields of the stored message payloads that the typed columns do not
     carry, e.g. ``{"client": "string"}``: one column per field, with the
     record's partition and offset."""
-    typed = spark.read.parquet(out).filter(F.col("kind") == "message")
+    typed = _ingested(spark, out).filter(F.col("kind") == "message")
     return typed.select(
         "topic_partition",
         "record_offset",
@@ -109,7 +121,7 @@ def read_payload_fields(spark: SparkSession, out: str, fields: dict[str, str]) -
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).filter(F.col("kind") == "rejected").select(
+    return _ingested(spark, out).filter(F.col("kind") == "rejected").select(
         "topic_partition", "record_offset", "value", "reason"
     )
 

@@ -42,6 +42,12 @@ CASES = [
     (GOOD + "}", "malformed"),
     (GOOD + ",", "malformed"),
     (GOOD + " ", None),
+    (GOOD + "]", "malformed"),
+    (GOOD + "] garbage", "malformed"),
+    (GOOD + " ] [", "malformed"),
+    (GOOD.replace('"rank":0', '"rank":[{"a":1}]'), None),
+    (GOOD.replace('"rank":0', '"client":"a","client":"b","rank":0'), None),
+    (GOOD.replace('"state":"CA"', '"state":"TX","state":"CA"'), None),
 ]
 
 

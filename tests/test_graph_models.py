@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from geopulse.operators import graph, modeling
 from geopulse.plans import history, models
 
 
@@ -62,15 +65,27 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
         assert abs(got[v] - rank[i]) < 1e-9
 
 
-def test_clusters_cover_counties_once(spark, small_dir):
+def test_clusters_cover_every_county_once(spark, small_dir):
     out = models.cluster_county_profiles(spark, small_dir).toPandas()
-    assert not out.duplicated(["state", "county"]).any()
+    counties = {(r["state"], r["county"]) for r in history.monthly_view(spark, small_dir).select("state", "county").distinct().collect()}
+    assert len(out) == len(counties) and set(zip(out["state"], out["county"], strict=True)) == counties
     assert out["cluster"].between(0, 5).all()
-    assert (out["messages"] >= 20).all()
 
 
-def test_forecast_three_months_per_county(spark, small_dir):
-    out = models.forecast_county_months(spark, small_dir).toPandas()
-    assert (out.groupby(["state", "county"]).size() == 3).all()
-    assert (out["forecast"] >= 0).all()
-    assert out["date"].nunique() == 3
+def test_forecast_continues_a_known_trend_and_ignores_a_stray_date(spark):
+    months = [(2010 + i // 12) * 100 + i % 12 + 1 for i in range(48)]
+    rows = [(s, "A County", m, 100 + 10 * i) for s in ("CA", "TX", "OR") for i, m in enumerate(months)]
+    monthly = spark.createDataFrame([*rows, ("NV", "Stray County", 209901, 1)], "state string, county string, date int, count long")
+    out = modeling.forecast_months(monthly).toPandas()
+    known = out[out["state"] == "CA"].sort_values("date")
+    assert known["date"].tolist() == [201401, 201402, 201403]
+    assert known["trend"].round(6).tolist() == [580, 590, 600]
+    assert (known["forecast"] > 400).all()
+
+
+def test_components_of_a_long_path_in_mixed_order(spark):
+    ids = list(range(1000))
+    random.Random(1).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:], strict=False)), "src long, dst long")
+    labels = graph.connected_components(edges)
+    assert labels.count() == 1000 and [r["label"] for r in labels.select("label").distinct().collect()] == [0]

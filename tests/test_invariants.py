@@ -41,7 +41,7 @@ def test_additive_refresh_over_any_split_equals_rebuild(spark, small_dir, tmp_ro
         F.when(moved, F.concat(F.lit("cached/"), F.substring_index("file_path", "/", -1))).otherwise(F.col("file_path")),
     )
     store = f"{tmp_root}/split_{salt}"
-    views.seed_store(relocated.filter(F.col("file_path").startswith("history/")), store)
+    views.rebuild_store(relocated.filter(F.col("file_path").startswith("history/")), store)
     views.refresh_store(relocated, store, "add")
     refreshed = sorted(map(tuple, views.read_store(spark, store).collect()))
     rebuilt = sorted(map(tuple, counts.period_counts(history.history_messages(spark, small_dir)).collect()))

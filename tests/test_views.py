@@ -48,7 +48,7 @@ def _counts(spark, store):
 def _seeded(spark, tmp_root, name):
     store = f"{tmp_root}/{name}"
     history = _lines(spark, with_delta=False).filter("file_path LIKE 'history/%'")
-    views.seed_store(history, store)
+    views.rebuild_store(history, store)
     return store
 
 
@@ -87,7 +87,7 @@ def test_add_refresh_equals_rebuild(spark, tmp_root):
     store = _seeded(spark, tmp_root, "equal")
     views.refresh_store(_lines(spark), store, "add")
     rebuilt = f"{tmp_root}/equal_rebuilt"
-    views.seed_store(_lines(spark).filter("file_path LIKE 'history/%'"), rebuilt)
+    views.rebuild_store(_lines(spark).filter("file_path LIKE 'history/%'"), rebuilt)
     a = sorted(map(tuple, views.read_store(spark, store).collect()))
     b = sorted(map(tuple, views.read_store(spark, rebuilt).collect()))
     assert a == b
@@ -120,3 +120,17 @@ def test_only_unconsumed_pending_files_are_read(spark, tmp_root):
     assert second.count() == 2 and second.filter("file_path LIKE 'cached/run2/%'").count() == 2
     views.refresh_store(second, store, "add")
     assert _counts(spark, store)[("month", 201502)] == 5
+
+
+def test_rebuilds_and_refreshes_alternate_on_one_store(spark, tmp_root):
+    store = f"{tmp_root}/alternating"
+    first = _lines(spark, with_delta=False)
+    views.rebuild_store(first, store)
+    views.refresh_store(_lines(spark), store)
+    full = _counts(spark, store)
+    views.rebuild_store(_lines(spark), store)
+    assert _counts(spark, store) == full
+    views.refresh_store(_lines(spark), store)
+    assert _counts(spark, store) == full
+    views.rebuild_store(_lines(spark).filter("file_path LIKE '%b.dat'"), store)
+    assert len(_counts(spark, store)) < len(full)
