@@ -18,6 +18,7 @@ from geopulse.functions.keys import with_instant
 from geopulse.session import table_path
 
 IN_FLIGHT_SUFFIX = "._COPYING_"
+WRAPPED = "\x1e"
 HISTORY = "history"
 PENDING = "cached"
 
@@ -42,6 +43,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def as_line(value: Column) -> Column:
+    """A value as one line of a text file.
+
+    Values are written unchanged, except for those a line cannot hold: nulls and
+    values with line breaks become the ``WRAPPED`` mark and a JSON array of the
+    value. So do values that start with the mark, which keeps ``from_line`` exact.
+    """
+    whole = value.isNotNull() & ~value.contains("\n") & ~value.contains("\r") & ~value.startswith(WRAPPED)
+    return F.when(whole, value).otherwise(F.concat(F.lit(WRAPPED), F.to_json(F.array(value))))
+
+
+def from_line(line: Column) -> Column:
+    """The value that ``as_line`` wrote."""
+    wrapped = F.from_json(F.substring(line, 2, 2**31 - 1), "array<string>")[0]
+    return F.when(line.startswith(WRAPPED), wrapped).otherwise(line)
+
+
 def read_line_files(spark: SparkSession, root: str, folders: Iterable[str] = (HISTORY,)) -> DataFrame:
     """Lines of every text file under ``root/<folder>`` for each folder.
 
@@ -59,7 +77,7 @@ def read_line_files(spark: SparkSession, root: str, folders: Iterable[str] = (HI
     rel = F.regexp_extract(F.col("_metadata.file_path"), rf"/((?:{names})/.*)$", 1)
     return raw.select(
         rel.alias("file_path"),
-        F.col("value"),
+        from_line(F.col("value")).alias("value"),
         F.col("_metadata.file_modification_time").alias("file_time"),
     ).filter(~F.col("file_path").endswith(IN_FLIGHT_SUFFIX))
 
@@ -76,7 +94,9 @@ def read_files(spark: SparkSession, paths: Iterable[str], root: str | None = Non
     full = F.col("_metadata.file_path")
     rel = full if root is None else F.regexp_replace(full, "^.*?" + re.escape(root.rstrip("/")) + "/", "")
     return spark.read.text(paths).select(
-        rel.alias("file_path"), "value", F.col("_metadata.file_modification_time").alias("file_time")
+        rel.alias("file_path"),
+        from_line(F.col("value")).alias("value"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
     )
 
 

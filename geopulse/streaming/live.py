@@ -127,7 +127,7 @@ def live_view_handler(root: str, step: int = 5):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged = merge_live_view(store.base(batch.sparkSession, batch_id), arrival_partials(batch, step))
-        store.commit(merged.coalesce(1), batch_id)
+        store.commit(merged.hint("rebalance"), batch_id)
 
     return skip_empty(handle)
 
@@ -312,7 +312,7 @@ def hitters_handler(root: str, capacity: int = 2000):
         total += counts.select(F.sum("c")).first()[0] or 0
         total_row = spark.createDataFrame([("total", None, None, int(total))], HITTER_SCHEMA)
         merged = merge_summary(base, counts, capacity).unionByName(total_row)
-        store.commit(merged.coalesce(1), batch_id)
+        store.commit(merged.repartition(1), batch_id)  # at most ``capacity`` counters
         counts.unpersist()
 
     return skip_empty(handle)

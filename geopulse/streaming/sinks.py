@@ -2,17 +2,18 @@
 table, the verbatim archive, per-batch SQL results and watermarked counts.
 
 The log and the ingest table use Spark's file sink, whose metadata log makes
-each micro-batch's files visible exactly once. The archive writes both of its
-folders per batch under the batch id, so a replay replaces its own files.
+each micro-batch's files visible exactly once. The archive publishes each batch
+in both of its folders under the batch id, so a replay adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.functions.keys import day_key, epoch_seconds_ntz, time_key
+from geopulse.sources.lines import as_line, from_line
 from geopulse.streaming import state
 from geopulse.streaming.live import decode_records, skip_empty, valid_records
 
@@ -126,29 +127,48 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def archive_files(batch: DataFrame, file_bytes: int) -> DataFrame:
+    """The lines of a batch and the ``file`` each goes to.
+
+    Rows are dealt over groups of about one file. Within a group a file is
+    closed once it holds ``file_bytes``, so only its last line can go beyond. The same
+    rows always give the same files, in the same order.
+    """
+    order = ["topic_partition", "record_offset"]
+    lines = batch.select(*order, as_line(F.col("value")).alias("value"))
+    size = F.octet_length("value") + 1
+    total = lines.select(F.sum(size.cast("bigint"))).first()[0] or 0
+    groups = max(1, -(-total // file_bytes))
+    before = F.sum(size.cast("bigint")).over(Window.partitionBy("group").orderBy(*order)) - size
+    dealt = lines.withColumn("group", F.pmod(F.xxhash64(*order), F.lit(groups)))
+    file = F.format_string("%06d-%03d", "group", F.floor(before / file_bytes))
+    return dealt.withColumn("file", file).sortWithinPartitions("file", *order).select("value", "file")
+
+
 def archive_handler(history: str, pending: str, file_bytes: int = ARCHIVE_FILE_BYTES):
-    """Write every record value verbatim as a text line into both folders.
+    """Write every record value as a text line into both folders.
 
-    Each batch goes to ``<folder>/batch=<id>/`` and is split into enough files
-    that none exceeds ``file_bytes``; Spark's committer publishes files only
-    when complete, and a replayed batch replaces its own folder.
+    Each batch appears as a whole in ``<folder>/batch=<id>/``, with files of the
+    same names and contents in both folders. A replayed batch leaves a folder that
+    already has it as it is.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        size = batch.select(F.sum(F.octet_length("value") + 1)).first()[0] or 0
-        files = max(1, -(-int(size) // file_bytes))
-        lines = batch.select("value").repartition(files)
-        lines.write.mode("overwrite").text(f"{history}/batch={batch_id:012d}")
-        lines.write.mode("overwrite").text(f"{pending}/batch={batch_id:012d}")
+        files = archive_files(batch, file_bytes)
+        for folder in (history, pending):
+            name = f"{batch_id:012d}"
+            if not state.path_exists(batch.sparkSession, f"{folder}/batch={name}"):
+                state.publish_text(files, "file", folder, f"batch={name}", f"messages-{name}-", ".dat")
 
     return skip_empty(handle)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of an archive folder."""
+    """Record values of an archive folder."""
     if not state.path_exists(spark, folder):
         return spark.createDataFrame([], "value string")
-    return spark.read.option("recursiveFileLookup", "true").text(folder)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return lines.select(from_line(F.col("value")).alias("value"))
 
 
 # Reference per-batch query: messages with text per county in the batch.

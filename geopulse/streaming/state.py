@@ -14,6 +14,8 @@ replays a batch after a failure:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +35,29 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
+def publish_text(lines: DataFrame, by: str, root: str, folder: str, prefix: str, suffix: str) -> None:
+    """Write ``lines`` as one text file per value of ``by``, named
+    ``<prefix><value><suffix>``, and show them all at once as ``<root>/<folder>``.
+
+    The files are prepared in a hidden folder of this call, which is removed
+    afterwards. ``lines`` must hold all rows of one value in one partition.
+    """
+    spark = lines.sparkSession
+    hidden = f"{root}/_prepared-{uuid.uuid4().hex}"
+    lines.write.partitionBy(by).text(f"{hidden}/written")
+    fs, base = _fs(spark, hidden)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    ready = path(base, "ready")
+    fs.mkdirs(ready)
+    for part in fs.globStatus(path(base, f"written/{by}=*/part-*")):
+        value = part.getPath().getParent().getName().split("=", 1)[1]
+        if not fs.rename(part.getPath(), path(ready, f"{prefix}{value}{suffix}")):
+            raise OSError(f"could not name {part.getPath()}")
+    if not fs.rename(ready, path(f"{root}/{folder}")):
+        raise OSError(f"could not publish {root}/{folder}")
+    fs.delete(base, True)
+
+
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All committed batch results (an empty frame if there are none)."""
     if not path_exists(spark, root):

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import os
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from frames import diff
+from geopulse.operators import views
 from geopulse.session import table_path
+from geopulse.sources.lines import read_line_files
 from geopulse.sources.topic import read_record_stream, read_records
 from geopulse.streaming import live, sinks
 from geopulse.streaming.runner import drain, start_batches
@@ -130,6 +133,39 @@ def test_archive_restart_keeps_every_line_once(spark, small_dir, record_files, t
         assert lines == raw
 
 
+def _archived(folder):
+    return {path.name: path.read_bytes() for path in Path(folder).rglob("*.dat")}
+
+
+def test_archive_keeps_line_breaks_and_rolls_files_by_bytes(spark, tmp_root):
+    base = f"{tmp_root}/odd_arch"
+    # Made-up record values: line breaks, the wrapping mark, nulls and uneven lengths.
+    values = ["a\rb", "a\nb", "a\r\n", "\x1eplain", "\x1e", "", None, '{"a": "\\n"}', "same", "same", "x" * 900, "é" * 300]
+    values += [f"{i}" * (i % 40) for i in range(200)]
+    rows = [(0, i, value) for i, value in enumerate(values)]
+    batch = spark.createDataFrame(rows, "topic_partition int, record_offset long, value string")
+    handle = sinks.archive_handler(f"{base}/history", f"{base}/cached", file_bytes=1000)
+    handle(batch, 0)
+    handle(batch, 0)
+    history, pending = _archived(f"{base}/history"), _archived(f"{base}/cached")
+    assert len(history) > 4 and history == pending
+    for content in history.values():
+        last = content.rstrip(b"\n").rfind(b"\n") + 1
+        assert last <= 1000
+    key = lambda value: (value is not None, value or "")
+    for read in (sinks.read_archive(spark, f"{base}/cached"), read_line_files(spark, base, ("cached",)).select("value")):
+        assert sorted((r[0] for r in read.collect()), key=key) == sorted(values, key=key)
+
+
+def test_rebuilt_store_covers_the_pending_copies_of_its_archive(spark, small_dir, tmp_root):
+    base, store = f"{tmp_root}/covered", f"{tmp_root}/covered_store"
+    records = read_records(spark, table_path(small_dir, "stream_records"))
+    sinks.archive_handler(f"{base}/history", f"{base}/cached")(records, 0)
+    version = views.rebuild_store(read_line_files(spark, base, ("history", "cached")), store)
+    assert views.read_store(spark, store).count() > 0
+    assert views.refresh_store(views.new_pending_lines(spark, base, store), store) == version
+
+
 def test_watermark_counts_never_exceed_exact(spark, small_dir, tmp_root):
     base = f"{tmp_root}/wm"
     stream = read_record_stream(spark, table_path(small_dir, "stream_records"))
