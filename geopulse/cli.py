@@ -23,9 +23,9 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from geopulse.plans import analytics, counties, history, live, models, people, pipeline, synthetic
+from geopulse.plans import analytics, counties, history, live, models, people, pipeline, reports, synthetic
 
-_MODULES = (history, analytics, counties, people, live, synthetic, models, pipeline)
+_MODULES = (history, analytics, counties, people, live, synthetic, models, pipeline, reports)
 
 
 def jobs() -> dict[str, Callable]:

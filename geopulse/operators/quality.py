@@ -47,6 +47,21 @@ def file_manifest(classified: DataFrame) -> DataFrame:
     )
 
 
+def consumption_manifest(classified: DataFrame, consumed: DataFrame) -> DataFrame:
+    """One summary row per file, with whether it is in ``consumed`` (file_path)."""
+    files = file_manifest(classified).join(consumed.select("file_path", F.lit(True).alias("consumed")), "file_path", "left")
+    rejected = F.col("lines") - F.col("valid")
+    return files.select(
+        "file_path",
+        "file_time",
+        "in_flight",
+        "lines",
+        "valid",
+        rejected.alias("rejected"),
+        F.coalesce("consumed", F.lit(False)).alias("consumed"),
+    )
+
+
 def late_arrivals(messages: DataFrame, threshold_s: int = 3600) -> DataFrame:
     """Messages that landed more than ``threshold_s`` after they were sent,
     per landing day and event day. Message times are read as UTC."""

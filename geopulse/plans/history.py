@@ -60,26 +60,36 @@ def write_typed_copy(classified: DataFrame, out: str) -> tuple[str, str]:
     replaces earlier output, so a rerun never duplicates rows. Returns the
     (typed, quarantine) paths.
     """
+    _tagged(classified).hint("rebalance", "kind", "month").write.mode("overwrite").partitionBy("kind", "month").parquet(out)
+    return f"{out}/kind=message", f"{out}/kind=rejected"
+
+
+def _tagged(classified: DataFrame) -> DataFrame:
     ok = F.col("reason").isNull()
-    tagged = classified.select(
+    return classified.select(
         F.when(ok, F.lit("message")).otherwise(F.lit("rejected")).alias("kind"),
         *[c for c in TYPED_COLUMNS if c != "month"],
         F.when(ok, month_key("ts")).alias("month"),
         F.when(~ok, F.col("value")).alias("value"),
         "reason",
     )
-    tagged.hint("rebalance", "kind", "month").write.mode("overwrite").partitionBy("kind", "month").parquet(out)
-    return f"{out}/kind=message", f"{out}/kind=rejected"
 
 
-def read_typed_copy(spark: SparkSession, out: str) -> DataFrame:
-    """Typed messages of a table written by ``write_typed_copy``."""
-    return spark.read.parquet(out).filter(F.col("kind") == "message").select(*TYPED_COLUMNS)
+def _stored(spark: SparkSession, out: str, *parts: str) -> DataFrame:
+    """The table at ``out``, or only some folders of it; it may hold no row."""
+    empty = spark.createDataFrame([], "file_path string, value string, file_time timestamp")
+    reader = spark.read.schema(_tagged(classify(empty)).schema).option("basePath", out)
+    return reader.parquet(*[f"{out}/{part}" for part in parts] or [out])
+
+
+def read_typed_copy(spark: SparkSession, out: str, *parts: str) -> DataFrame:
+    """Typed messages that ``write_typed_copy`` wrote to ``out``, or to folders in it."""
+    return _stored(spark, out, *parts).filter(F.col("kind") == "message").select(*TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Rejected lines of a table written by ``write_typed_copy``."""
-    return spark.read.parquet(out).filter(F.col("kind") == "rejected").select("file_path", "value", "reason")
+    return _stored(spark, out).filter(F.col("kind") == "rejected").select("file_path", "value", "reason")
 
 
 def history_typed_copy(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

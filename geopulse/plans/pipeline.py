@@ -8,11 +8,14 @@ not consumed yet, read back through the text-file line reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geopulse.operators import views
-from geopulse.plans.history import classified_sql
+from geopulse.operators.decode import classify
+from geopulse.operators.quality import consumption_manifest
+from geopulse.plans.history import classified_lines_sql, classified_sql
 from geopulse.session import new_work_dir, table_path
-from geopulse.sources.lines import HISTORY, PENDING
+from geopulse.sources.lines import HISTORY, PENDING, landed, read_line_table
 from geopulse.sources.topic import read_record_stream
 from geopulse.streaming import sinks
 from geopulse.streaming.runner import drain, start_batches
@@ -37,6 +40,21 @@ def refresh_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.read_store(spark, f"{work}/store")
 
 
+def file_manifest_pending(spark: SparkSession, tables_dir: str, at: str = "2015-02-09 08:30:00") -> DataFrame:
+    """Every pending file with its line counts and whether a refresh at ``at`` (UTC) consumed it."""
+    lines = read_line_table(spark, tables_dir).filter(F.col("file_path").startswith(PENDING + "/"))
+    store = new_work_dir(spark, "pending_manifest")
+    version = views.refresh_store(landed(lines, at), store)
+    return consumption_manifest(classify(lines), views.consumed_files(spark, store, version))
+
+
+FILE_MANIFEST_PENDING_SQL = classified_lines_sql("file_path LIKE 'cached/%'") + """
+SELECT file_path, max(file_time) AS file_time, file_path LIKE '%._COPYING_' AS in_flight, count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE reason IS NULL)::BIGINT AS valid, count(reason)::BIGINT AS rejected,
+  file_path NOT LIKE '%._COPYING_' AND max(file_time) <= TIMESTAMP '2015-02-09 08:30:00' AS consumed
+FROM classified GROUP BY file_path
+"""
+
 # Reference SQL (DuckDB dialect): both grains over the valid topic records.
 REFRESH_FROM_ARCHIVE_SQL = classified_sql("SELECT value FROM stream_records", "value", live_first=True) + """
 SELECT 'day' AS grain, state, county, date, count FROM daily

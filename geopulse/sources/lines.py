@@ -123,6 +123,13 @@ def in_folder(lines: DataFrame, folder: str) -> DataFrame:
     return lines.filter(F.col("file_path").startswith(folder + "/") & ~in_flight())
 
 
+def landed(lines: DataFrame, by: str) -> DataFrame:
+    """Lines of the files that had landed at ``by`` (UTC); a file lands at its latest time."""
+    files = lines.groupBy("file_path").agg(F.max("file_time").alias("landed"))
+    there = files.filter(F.col("landed") <= F.to_timestamp(F.lit(f"{by}+00:00")))
+    return lines.join(there, "file_path", "left_semi")
+
+
 def file_name(path: Column | str = "file_path") -> Column:
     """Last path segment."""
     p = F.col(path) if isinstance(path, str) else path

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from frames import diff
-from geopulse.plans import analytics, counties, history, live, people, pipeline
+from geopulse.plans import analytics, counties, history, live, people, pipeline, reports
 
 TABLES = ["message_lines", "stream_records", "users", "county_report", "county_codes", "phrases"]
 
@@ -64,6 +64,8 @@ CASES = [
     (live, "message_log_stream", live.MESSAGE_LOG_STREAM_SQL),
     (live, "stream_typed_ingest", live.STREAM_TYPED_INGEST_SQL),
     (live, "archive_stream", live.ARCHIVE_STREAM_SQL),
+    (pipeline, "file_manifest_pending", pipeline.FILE_MANIFEST_PENDING_SQL),
+    (reports, "reports_from_typed_copy", reports.REPORTS_FROM_TYPED_COPY_SQL),
     (pipeline, "refresh_from_archive", pipeline.REFRESH_FROM_ARCHIVE_SQL),
 ]
 

@@ -134,3 +134,19 @@ def test_rebuilds_and_refreshes_alternate_on_one_store(spark, tmp_root):
     assert _counts(spark, store) == full
     views.rebuild_store(_lines(spark).filter("file_path LIKE '%b.dat'"), store)
     assert len(_counts(spark, store)) < len(full)
+
+
+def test_typed_copy_decodes_each_file_once(spark, tmp_root):
+    from geopulse.plans.reports import extend_typed_copy
+    from geopulse.streaming.state import committed_versions
+
+    # Made-up messages of two files.
+    line = '{"state": "Ohio", "county": "Ross", "timestamp": [2014, 1, 2, 3, 4, 5], "message": "hi"}'
+    rows = [("history/a.dat", line, None), ("history/b.dat", line, None), ("history/b.dat", "broken", None)]
+    lines = spark.createDataFrame(rows, "file_path string, value string, file_time timestamp")
+    root = f"{tmp_root}/typed_copy"
+    assert extend_typed_copy(lines.limit(0), root).count() == 0
+    assert extend_typed_copy(lines.filter("file_path like '%a.dat'"), root).count() == 1
+    assert extend_typed_copy(lines, root).count() == 2
+    assert extend_typed_copy(lines, root).count() == 2
+    assert committed_versions(spark, f"{root}/files") == [0, 1, 2]
