@@ -8,8 +8,10 @@ of the files arriving in between.
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -176,6 +178,40 @@ def test_watermark_counts_never_exceed_exact(spark, small_dir, tmp_root):
     assert joined.filter(F.col("exact").isNull() | (F.col("count") > F.col("exact"))).count() == 0
 
 
+def _record_folder(spark, folder, batches):
+    """One Parquet file per batch of record values."""
+    rows = "topic_partition int, record_offset long, record_time timestamp, record_key string, value string"
+    offset = 0
+    for values in batches:
+        records = [(0, offset + i, datetime(2015, 2, 9), None, value) for i, value in enumerate(values)]
+        spark.createDataFrame(records, rows).coalesce(1).write.mode("append").parquet(folder)
+        offset += len(values)
+    return read_record_stream(spark, folder, max_files_per_trigger=1)
+
+
+def _message(minute, second, **more):
+    """A made-up message of one county."""
+    fields = {"state": "Ohio", "county": "Ross", "timestamp": [2015, 2, 9, 10, minute, second], "message": "hi"}
+    return json.dumps(fields | more)
+
+
+def test_watermark_drops_messages_of_closed_windows(spark, tmp_root):
+    base = f"{tmp_root}/late"
+    batches = [[_message(0, 0)], [_message(10, 0), _message(10, 4)], [_message(20, 0)], [_message(0, 1), _message(20, 1)], [_message(40, 0)]]
+    stream = _record_folder(spark, f"{base}/src", batches)
+    drain(sinks.start_watermarked_counts(stream, f"{base}/out", f"{base}/ck"))
+    windows = spark.read.parquet(f"{base}/out").select(F.col("interval_id") % 3600, "count").collect()
+    assert sorted(tuple(row) for row in windows) == [(0, 1), (600, 2), (1200, 2)]
+
+
+def test_payload_fields_outside_the_typed_columns(spark, tmp_root):
+    base = f"{tmp_root}/payload"
+    stream = _record_folder(spark, f"{base}/src", [[_message(0, 0, client="web"), _message(0, 1), "broken"], [_message(0, 2, app="7")]])
+    drain(sinks.start_typed_ingest(stream, f"{base}/out", f"{base}/ck"))
+    extra = sinks.read_payload_fields(spark, f"{base}/out", {"client": "string", "app": "string"})
+    assert sorted(map(tuple, extra.collect()), key=str) == [(0, 0, "web", None), (0, 1, None, None), (0, 3, None, "7")]
+
+
 def test_sql_per_batch_sums_to_whole_stream(spark, small_dir, record_files, tmp_root):
     base = f"{tmp_root}/sql"
     _run_in_two_halves(
@@ -212,4 +248,4 @@ def test_activity_map_as_of_an_idle_interval(spark, small_dir):
     idle = live_jobs.activity_map(spark, small_dir, as_of=0)
     assert idle.agg(F.sum("count")).first()[0] == 0
     assert idle.count() == spark.read.parquet(table_path(small_dir, "county_codes")).count()
-    assert latest >= 0
+    assert latest > 0
