@@ -13,6 +13,10 @@ it stopped; ``--once`` drains what is there and stops.
 the daily and monthly views of STORE; ``refresh ROOT STORE`` adds the pending
 files that the store has not seen. Both can be run again at any time.
 
+``series``, ``recent`` and ``map`` answer from what those jobs have stored, as JSON
+lines: one county's daily or monthly counts from a view store, its latest messages
+from a ``latest_messages`` job, and every county's current count from a ``live_view`` job.
+
 Session settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or ``spark-defaults.conf``.
 """
@@ -41,8 +45,11 @@ def jobs() -> dict[str, Callable]:
     return dict(sorted(found.items()))
 
 
-def live_jobs() -> dict[str, Callable]:
-    """Live-topic jobs: name -> function(records stream, out, trigger) -> query."""
+def live_jobs(sql: str | None = None) -> dict[str, Callable]:
+    """Live-topic jobs: name -> function(records stream, out, trigger) -> query.
+
+    ``sql`` is what ``sql_per_batch`` runs over each batch's messages.
+    """
     from geopulse.streaming import live, sinks
     from geopulse.streaming.runner import start_batches
 
@@ -59,6 +66,10 @@ def live_jobs() -> dict[str, Callable]:
         "dedup": batches(live.seen_handler),
         "heavy_hitters": batches(live.hitters_handler),
         "archive": batches(lambda path: sinks.archive_handler(f"{path}/history", f"{path}/cached")),
+        "sql_per_batch": batches(lambda path: sinks.sql_handler(sql or sinks.COUNTY_COUNTS_SQL, path)),
+        "counts_watermark": lambda records, out, trigger: sinks.start_watermarked_counts(
+            records, f"{out}/data", f"{out}/checkpoint", trigger
+        ),
         "message_log": lambda records, out, trigger: sinks.start_message_log(
             records, f"{out}/data", f"{out}/checkpoint", trigger
         ),
@@ -85,6 +96,15 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--topic", default="messages")
     stream.add_argument("--interval", default="5 seconds")
     stream.add_argument("--once", action="store_true", help="drain what is there and stop")
+    stream.add_argument("--sql", help="query of sql_per_batch; {msgs} stands for the batch's messages")
+    for name, text in (("series", "one county's counts from a view store"), ("recent", "one county's latest messages"), ("map", "every county's current count")):
+        ask = sub.add_parser(name, help=text)
+        ask.add_argument("stored", help="folder of the view store or of the live job")
+        ask.add_argument("tables_dir", help="folder that holds the county codes")
+        if name != "map":
+            ask.add_argument("code", help="county code, such as us-ca-001")
+        if name == "series":
+            ask.add_argument("--grain", choices=("day", "month"), default="day")
     for name, text in (("rebuild", "recount all history files into a view store"), ("refresh", "add new pending files to a view store")):
         views = sub.add_parser(name, help=text)
         views.add_argument("root", help="folder that holds the history and pending folders of text files")
@@ -92,6 +112,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command in ("rebuild", "refresh"):
         return _run_views(args)
+    if args.command in ("series", "recent", "map"):
+        return _answer(args)
     if args.command == "live":
         return _run_live(args)
     registry = jobs()
@@ -123,6 +145,28 @@ def _run_views(args) -> int:
     return 0
 
 
+def _answer(args) -> int:
+    from pyspark.sql import SparkSession
+    from pyspark.sql import functions as F
+
+    from geopulse.operators.views import read_store
+    from geopulse.session import table_path
+    from geopulse.streaming.live import activity_map, read_latest_messages, read_live_view
+
+    spark = SparkSession.builder.appName(f"geopulse-{args.command}").getOrCreate()
+    codes = spark.read.parquet(table_path(args.tables_dir, "county_codes"))
+    if args.command == "series":
+        view = read_store(spark, args.stored).filter(F.col("grain") == args.grain)
+        found = counties.county_series(view, codes, args.code).orderBy("position")
+    elif args.command == "recent":
+        found = live.recent_for(read_latest_messages(spark, f"{args.stored}/data"), codes, args.code).orderBy("rank")
+    else:
+        found = activity_map(read_live_view(spark, f"{args.stored}/data"), codes)
+    for row in found.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(row[0])
+    return 0
+
+
 def _run_live(args) -> int:
     from pyspark.sql import SparkSession
 
@@ -135,6 +179,6 @@ def _run_live(args) -> int:
     else:
         records = read_kafka_stream(spark, args.servers, args.topic)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
-    query = live_jobs()[args.job](records, args.out, trigger)
+    query = live_jobs(args.sql)[args.job](records, args.out, trigger)
     drain(query)
     return 0

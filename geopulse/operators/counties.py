@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.draws import uniform_int
@@ -50,8 +50,8 @@ def resolve_code(codes: DataFrame, code: str) -> DataFrame:
     return codes.filter(F.col("county_code") == F.lit(code)).select(*LOCATION)
 
 
-def for_county(view: DataFrame, codes: DataFrame, code: str) -> DataFrame:
-    """Rows of ``view`` for the county with ``code``, matched exactly.
+def is_county(codes: DataFrame, code: str) -> Column:
+    """Whether a row belongs to the county with ``code``, matched exactly.
 
     County codes are unique, so the code resolves to at most one (state,
     county) pair; it becomes a literal filter that a stored view sorted by
@@ -59,9 +59,14 @@ def for_county(view: DataFrame, codes: DataFrame, code: str) -> DataFrame:
     """
     found = resolve_code(codes, code).limit(2).collect()
     if len(found) != 1:
-        return view.filter(F.lit(False))
+        return F.lit(False)
     state, county = found[0]["state"], found[0]["county"]
-    return view.filter((F.col("state") == F.lit(state)) & (F.col("county") == F.lit(county)))
+    return (F.col("state") == F.lit(state)) & (F.col("county") == F.lit(county))
+
+
+def for_county(view: DataFrame, codes: DataFrame, code: str) -> DataFrame:
+    """Rows of ``view`` for the county with ``code``."""
+    return view.filter(is_county(codes, code))
 
 
 def cumulative_ranges(weights: DataFrame, weight_col: str = "weight", buckets: int = 64) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopulse.operators import counties as K
-from geopulse.plans.history import CLASSIFIED_LINES_SQL, daily_view, monthly_view
+from geopulse.operators.counts import daily_counts, monthly_counts
+from geopulse.plans.history import CLASSIFIED_LINES_SQL, history_messages
 from geopulse.session import table_path
 
 DEFAULT_CODE = "us-ca-001"
@@ -37,19 +38,26 @@ def weighted_county_sample(
 def county_series(view: DataFrame, codes: DataFrame, code: str) -> DataFrame:
     """One county's rows of a stored daily or monthly view, numbered in date
     order (the chart query; the view stays sparse)."""
-    picked = K.for_county(view, codes, code)
+    return _in_date_order(K.for_county(view, codes, code))
+
+
+def _in_date_order(picked: DataFrame) -> DataFrame:
     w = Window.partitionBy("state", "county").orderBy("date")
     return picked.select(F.row_number().over(w).cast("int").alias("position"), "date", "count")
 
 
+def _county_messages(spark: SparkSession, tables_dir: str, code: str) -> DataFrame:
+    return K.for_county(history_messages(spark, tables_dir), _table(spark, tables_dir, "county_codes"), code)
+
+
 def county_series_day(spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE) -> DataFrame:
-    """One county's daily counts in date order, for the chart."""
-    return county_series(daily_view(spark, tables_dir), _table(spark, tables_dir, "county_codes"), code)
+    """One county's daily counts in date order, for the chart, counted from its history alone."""
+    return _in_date_order(daily_counts(_county_messages(spark, tables_dir, code)))
 
 
 def county_series_month(spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE) -> DataFrame:
-    """One county's monthly counts in date order, for the chart."""
-    return county_series(monthly_view(spark, tables_dir), _table(spark, tables_dir, "county_codes"), code)
+    """One county's monthly counts in date order, for the chart, counted from its history alone."""
+    return _in_date_order(monthly_counts(_county_messages(spark, tables_dir, code)))
 
 
 # Reference SQL (DuckDB dialect).

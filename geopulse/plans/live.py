@@ -80,10 +80,12 @@ def latest_messages_stream(spark: SparkSession, tables_dir: str, n: int = 5) ->
 
 
 def recent_messages(spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE, n: int = 5) -> DataFrame:
-    """API query: the n latest messages of the county with ``code``."""
-    top = latest_messages_stream(spark, tables_dir, n)
+    """API query: the n latest messages of the county with ``code``; only its messages are ranked and stored."""
+    work = new_work_dir(spark, "recent_messages")
     codes = spark.read.parquet(table_path(tables_dir, "county_codes"))
-    return recent_for(top, codes, code, n)
+    handler = live.latest_handler(f"{work}/top", n, where=K.is_county(codes, code))
+    run_batches(spark, _records(spark, tables_dir), handler, work)
+    return recent_for(live.read_latest_messages(spark, f"{work}/top"), codes, code, n)
 
 
 def recent_for(top: DataFrame, codes: DataFrame, code: str, n: int = 5) -> DataFrame:

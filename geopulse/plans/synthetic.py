@@ -9,7 +9,7 @@ from geopulse.operators import synthesis
 from geopulse.operators.counties import county_weights
 from geopulse.operators.decode import classify, decode_messages
 from geopulse.operators.encode import bulk_json, encode_live_messages, encode_messages
-from geopulse.plans.history import history_typed_copy
+from geopulse.plans.history import history_messages
 from geopulse.session import new_work_dir, table_path
 from geopulse.sources.lines import history_lines
 
@@ -68,7 +68,7 @@ def synthesize_messages(
 
 def encode_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed history back into bulk-shape JSON lines."""
-    return encode_messages(history_typed_copy(spark, tables_dir))
+    return encode_messages(history_messages(spark, tables_dir))
 
 
 def publish_messages(
@@ -83,7 +83,7 @@ def publish_messages(
     With ``servers`` the values go to that Kafka cluster; otherwise they are
     written as text under ``<out>/<topic>``. Returns the published values.
     """
-    values = encode_live_messages(history_typed_copy(spark, tables_dir))
+    values = encode_live_messages(history_messages(spark, tables_dir))
     if servers:
         (
             values.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))

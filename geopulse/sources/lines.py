@@ -82,6 +82,15 @@ def read_line_files(spark: SparkSession, root: str, folders: Iterable[str] = (HI
     ).filter(~F.col("file_path").endswith(IN_FLIGHT_SUFFIX))
 
 
+def relative_path(root: str | None) -> Column:
+    """Path of a row's file below ``root``, whatever file system ``root`` names."""
+    full = F.col("_metadata.file_path")
+    if root is None:
+        return full
+    plain = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", root).rstrip("/")
+    return F.regexp_replace(full, "^.*?" + re.escape(plain) + "/", "")
+
+
 def read_files(spark: SparkSession, paths: Iterable[str], root: str | None = None) -> DataFrame:
     """Lines of an explicit list of text files, fixed before the job starts.
 
@@ -91,10 +100,8 @@ def read_files(spark: SparkSession, paths: Iterable[str], root: str | None = Non
     paths = [p for p in paths if not p.endswith(IN_FLIGHT_SUFFIX)]
     if not paths:
         return spark.createDataFrame([], "file_path string, value string, file_time timestamp")
-    full = F.col("_metadata.file_path")
-    rel = full if root is None else F.regexp_replace(full, "^.*?" + re.escape(root.rstrip("/")) + "/", "")
     return spark.read.text(paths).select(
-        rel.alias("file_path"),
+        relative_path(root).alias("file_path"),
         from_line(F.col("value")).alias("value"),
         F.col("_metadata.file_modification_time").alias("file_time"),
     )

@@ -156,20 +156,22 @@ TOP_SCHEMA = (
     "state string, county string, rank int, ts timestamp_ntz, message string, sender_id bigint, "
     "topic_partition int, record_offset bigint, record_time timestamp"
 )
+
+
 def _top_order() -> list[Column]:
     """Tie-breaks after message time: later arrival, higher partition, higher offset."""
     return [F.desc("record_time"), F.desc("topic_partition"), F.desc("record_offset")]
 
 
-def latest_handler(root: str, n: int = 5):
-    """Handler that keeps each county's ``n`` latest messages."""
+def latest_handler(root: str, n: int = 5, where: Column | None = None):
+    """Handler that keeps each county's ``n`` latest messages, of all counties or those that ``where`` picks."""
 
     store = state.VersionedState(root, TOP_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         base = store.base(batch.sparkSession, batch_id)
         cols = ["state", "county", "ts", "message", "sender_id", "topic_partition", "record_offset", "record_time"]
-        fresh = valid_records(batch).select(*cols)
+        fresh = valid_records(batch).filter(F.lit(True) if where is None else where).select(*cols)
         top = latest_messages(base.select(*cols).unionByName(fresh), n, order=_top_order())
         store.commit(top.select(*[c.split()[0] for c in TOP_SCHEMA.split(", ")]), batch_id)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from geopulse import cli
 
 
@@ -28,3 +30,38 @@ def test_live_job_drains_records(spark, small_dir, tmp_root):
     # A second run on the same checkpoint finds nothing new and keeps the view.
     assert cli.main(["live", "live_view", out, "--records", records, "--once"]) == 0
     assert live.read_live_view(spark, f"{out}/data").count() == view.count()
+
+
+def _answers(capsys, *args: str) -> list[dict]:
+    capsys.readouterr()
+    assert cli.main(list(args)) == 0
+    return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+
+def test_answers_from_stored_views(spark, small_dir, tmp_root, capsys):
+    from geopulse.operators.views import rebuild_store
+    from geopulse.plans import counties, live
+    from geopulse.sources.lines import read_line_table
+
+    store, records = f"{tmp_root}/cli_store", f"{small_dir}/stream_records.parquet"
+    rebuild_store(read_line_table(spark, small_dir), store)
+    code = "us-ca-001"
+    for grain, job in (("day", counties.county_series_day), ("month", counties.county_series_month)):
+        expected = [r.asDict() for r in job(spark, small_dir, code).orderBy("position").collect()]
+        assert expected and _answers(capsys, "series", store, small_dir, code, "--grain", grain) == expected
+    for job in ("latest_messages", "live_view"):
+        cli.main(["live", job, f"{tmp_root}/cli_{job}", "--records", records, "--once"])
+    recent = _answers(capsys, "recent", f"{tmp_root}/cli_latest_messages", small_dir, code)
+    assert recent == [r.asDict() for r in live.recent_messages(spark, small_dir, code).orderBy("rank").collect()]
+    shown = {r["county_code"]: r["count"] for r in _answers(capsys, "map", f"{tmp_root}/cli_live_view", small_dir)}
+    assert shown == {r["county_code"]: r["count"] for r in live.activity_map(spark, small_dir).collect()}
+
+
+def test_live_job_runs_sql_over_each_batch(spark, small_dir, tmp_root):
+    from geopulse.plans import live
+
+    out, records = f"{tmp_root}/cli_sql", f"{small_dir}/stream_records.parquet"
+    query = "SELECT count(*) AS n FROM {msgs}"
+    assert cli.main(["live", "sql_per_batch", out, "--records", records, "--once", "--sql", query]) == 0
+    typed = live.stream_typed_ingest(spark, small_dir).count()
+    assert sum(r["n"] for r in spark.read.parquet(f"{out}/data").collect()) == typed > 0

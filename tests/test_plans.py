@@ -58,3 +58,10 @@ def test_keyed_read_of_a_stored_view_is_pushed_down(spark, small_dir, tmp_root):
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "EqualTo(state,CA)" in scan and "EqualTo(county," in scan
     assert county_series(view, codes, "no-such-code").count() == 0
+
+
+def test_county_series_counts_one_county_only(spark, small_dir):
+    from geopulse.plans.counties import county_series_day
+
+    plan = _plan(county_series_day(spark, small_dir, "us-ca-001"))
+    assert plan.rindex("HashAggregate") < plan.index("= CA)")  # a plan prints inputs below what reads them

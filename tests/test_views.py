@@ -115,6 +115,7 @@ def test_only_unconsumed_pending_files_are_read(spark, tmp_root):
     assert first.count() == 3 and first.filter("file_path LIKE 'cached/run1/%'").count() == 3
     views.refresh_store(first, store, "add")
     assert views.new_pending_lines(spark, root, store).count() == 0
+    assert views.new_pending_lines(spark, f"file:{root}/", store).count() == 0
     spark.createDataFrame([(v,) for v in DELTA[:2]], "value string").coalesce(1).write.text(f"{root}/cached/run2")
     second = views.new_pending_lines(spark, root, store)
     assert second.count() == 2 and second.filter("file_path LIKE 'cached/run2/%'").count() == 2
