@@ -2,11 +2,13 @@
 
 A document is the set of its ``WORDS``-word shingles, A-Z in lower case. Its sketch
 has ``BUCKETS`` registers: a shingle's hash picks a bucket, and the smallest hash
-of each bucket is kept as a count of leading zeros with ten mantissa bits. Empty
-buckets borrow the next filled one. Documents that agree in the four registers of
-any of 32 bands are candidates, which misses a pair of similarity 0.8 with a
-chance below one in ten million. The share of equal registers, corrected for
-chance collisions, rules out most candidates; the rest are confirmed on full sets.
+of each bucket is kept as a count of leading zeros with ten mantissa bits. A bucket
+that stays empty takes the smallest of all shingles by a hash of its own, so that
+the registers of short documents differ independently too. Documents that agree in
+the four registers of any of 32 bands are candidates. The share of equal registers,
+corrected for chance collisions, rules out most candidates; the rest are confirmed
+on full sets. A pair of similarity 0.8 is missed with a chance below two in a
+million, whatever the length of the documents.
 
 Documents with equal sets form one class and only its first document is compared.
 In each band bucket all members are compared with the first one. Members that this
@@ -44,6 +46,8 @@ ERRORS = 5
 #: Documents of a bucket that are compared together.
 BLOCK_SETS = 512
 _SALT = np.uint64(0xA0761D6478BD642F)
+#: Gives each bucket a hash of its own for sets that leave it empty.
+_OWN = mixed(np.arange(1, BUCKETS + 1, dtype=np.uint64) * _SALT)[:, None]
 
 
 def shingle_sets(piece: Piece, size: int) -> list[np.ndarray]:
@@ -63,11 +67,15 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     shift = BUCKETS.bit_length() - 1
     bucket = (shingles >> np.uint64(64 - shift)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-    rest = (shingles[first] << np.uint64(shift)) | np.uint64(1)
+    rest = np.empty(BUCKETS, np.uint64)
+    rest[bucket[first]] = shingles[first] << np.uint64(shift)
+    empty = np.ones(BUCKETS, bool)
+    empty[bucket[first]] = False
+    rest[empty] = mixed(shingles ^ _OWN[empty]).min(axis=1)
+    rest |= np.uint64(1)
     zeros = (64 - np.frexp(rest.astype(np.float64))[1]).clip(0).astype(np.uint64)
     mantissa = ((rest << zeros) << np.uint64(1)) >> np.uint64(64 - MANTISSA)
-    values = ((zeros << np.uint64(MANTISSA)) | mantissa).astype(np.uint16)
-    return values[np.searchsorted(bucket[first], np.arange(BUCKETS)) % len(first)]
+    return ((zeros << np.uint64(MANTISSA)) | mantissa).astype(np.uint16)
 
 
 def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -110,6 +110,16 @@ def test_near_duplicate_groups(docs, none, size):
     assert near_duplicates.near_duplicates(none, size=size).count() == 0
 
 
+def test_short_near_duplicates_are_found(spark):
+    """Texts of few words whose copy lacks the last one: similarity 0.8 to 0.9."""
+    rows = []
+    for i in range(600):
+        words = [f"w{i}x{k}" for k in range(6 + i % 6)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-1]))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(1200)}
+
+
 def test_language_model_counts(docs, none):
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in TEXTS}
     words = {i: [*(t or "").encode().lower().split(), "end"] for i, t in TEXTS}
