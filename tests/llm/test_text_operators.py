@@ -87,6 +87,21 @@ def test_repeated_strings(docs, none):
     assert suffixes.remove_repeated_strings(none).count() == 0
 
 
+def test_sorts_do_not_grow_with_the_documents_that_share_a_passage(spark, docs, monkeypatch):
+    rng = random.Random(6)
+    passage = "".join(rng.choices("abcdefgh ", k=300))
+    texts = ["".join(rng.choices("abcdefgh ", k=60)) + passage + "".join(rng.choices("abcdefgh ", k=60)) for _ in range(3000)]
+    many = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sorts = suffixes.shared_sections(many)[0].groupBy("mark").agg({"section": "count", "size": "sum"}).filter("`count(section)` > 1")
+    assert max([r["sum(size)"] for r in sorts.collect()], default=0) <= suffixes.SPLIT_BYTES
+    gone = _removed({i: t.encode() for i, t in enumerate(texts)}, suffixes.STRING)
+    assert {r["doc_id"]: r["n_removed"] for r in suffixes.remove_repeated_strings(many).collect()} == {i: sum(g) for i, g in gone.items()}
+
+    whole = {r["doc_id"]: r for r in suffixes.remove_repeated_strings(docs).collect()}
+    monkeypatch.setattr(suffixes, "SPLIT_BYTES", 0)
+    assert {r["doc_id"]: r for r in suffixes.remove_repeated_strings(docs).collect()} == whole
+
+
 def test_suffix_array_of_random_strings():
     rng = random.Random(5)
     for _ in range(500):
