@@ -7,9 +7,9 @@ product is the smallest distance and the triangle inequality can prune.
 1 is exact, less is faster. Queries visit every shard in blocks.
 
 Vectors that are null, empty, zero, of another length than most, or that hold null
-or non-finite components take no part. Of equal vectors only the ``k + 1`` with
-the smallest ids can be among a query's ``k`` nearest, so the index leaves the
-others out without changing any result.
+or non-finite components take no part. Trees hold each different vector once, with
+the ``k + 1`` smallest of its ids: no others can be among a query's ``k`` nearest.
+Ids are added after the search, so that of equal vectors the smallest ids win.
 """
 
 from __future__ import annotations
@@ -96,8 +96,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: float =
     Both inputs are results of ``usable``.
     """
     same = Window.partitionBy("vector").orderBy("vec_id")
-    points = vectors.withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1).drop("copy")
-    points = stored(points, "search_points")
+    points = vectors.withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1)
+    points = stored(points.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "search_points")
     length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     n, longest = points.agg(F.count(F.lit(1)), F.max(length)).first()
     longest = longest or 0.0
@@ -108,11 +108,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: float =
         x = _matrix(table.column("vector"))
         extra = np.sqrt(np.maximum(longest - (x**2).sum(axis=1), 0))
         order, nodes = build(np.column_stack([x, extra]))
-        parts = (table.column("vec_id").to_numpy(), np.column_stack([x, extra]), order, nodes)
-        return pa.table({"shard": table.column("shard")[:1], **{c: [p.tobytes()] for c, p in zip(("ids", "points", "order", "nodes"), parts, strict=True)}})
+        ids = table.column("ids").combine_chunks()
+        copies = ids.value_lengths().to_numpy().astype(np.int64)
+        parts = (ids.flatten().to_numpy(), copies, np.column_stack([x, extra]), order, nodes)
+        names = ("ids", "copies", "points", "order", "nodes")
+        return pa.table({"shard": table.column("shard")[:1], **{c: [p.tobytes()] for c, p in zip(names, parts, strict=True)}})
 
-    trees = points.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).groupBy("shard")
-    trees = stored(trees.applyInArrow(index, "shard int, ids binary, points binary, order binary, nodes binary"), "search_trees")
+    trees = points.withColumn("shard", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).cast("int")).groupBy("shard")
+    trees = stored(trees.applyInArrow(index, "shard int, ids binary, copies binary, points binary, order binary, nodes binary"), "search_trees")
 
     asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).groupBy("block")
     asked = asked.agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked"))
@@ -122,16 +125,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: float =
         row = {c: table.column(c)[0] for c in table.column_names}
         block = row["asked"].values
         who, q = block.field("vec_id").to_numpy(), np.stack(block.field("vector").to_numpy(zero_copy_only=False))
-        ids = np.frombuffer(row["ids"].as_py(), np.int64)
-        x = np.frombuffer(row["points"].as_py()).reshape(len(ids), -1)
+        ids, copies = (np.frombuffer(row[c].as_py(), np.int64) for c in ("ids", "copies"))
+        x = np.frombuffer(row["points"].as_py()).reshape(len(copies), -1)
         order, nodes = np.frombuffer(row["order"].as_py(), np.int64), np.frombuffer(row["nodes"].as_py()).reshape(-1, 5)
         # A few more than asked for, as distances and products round differently.
-        found = search(x, order, nodes, np.column_stack([q, np.zeros(len(q))]), min(len(ids), k + 5), reach)
+        found = search(x, order, nodes, np.column_stack([q, np.zeros(len(q))]), min(len(x), k + 5), reach)
         query, column = np.nonzero(found >= 0)
         hit = found[query, column]
         score = (x[hit, :-1] * q[query]).sum(axis=1)
-        other = ids[hit] != who[query]
-        return pa.table({"query_id": who[query][other], "vec_id": ids[hit][other], "score": score[other]})
+        times = copies[hit]
+        at = np.repeat((np.cumsum(copies) - copies)[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        asker, near, score = np.repeat(who[query], times), ids[at], np.repeat(score, times)
+        other = near != asker
+        return pa.table({"query_id": asker[other], "vec_id": near[other], "score": score[other]})
 
     found = asked.join(trees, "shard").groupBy("shard", "block").applyInArrow(answer, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geopulse.llm import chat, decontamination, language_model, mixing, near_duplicates, neighbours, quality, repeats, sharding, suffixes
 
@@ -232,3 +233,16 @@ def test_neighbours_equal_brute_force(spark):
         order = [i for i in np.lexsort((np.arange(len(x)), -score)) if i != query][:20]
         assert part.sort_values("rank")["vec_id"].tolist() == order
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_smallest_ids_of_equal_neighbours_win(spark):
+    """In each of 16 directions ten different vectors are nearest to the query, then 40 equal ones."""
+    lengths = [3 + i / 10 for i in range(10)] + [2.0] * 40 + [0.5]
+    ids = np.random.default_rng(7).permutation(16 * len(lengths)).reshape(16, -1)
+    rows = [(int(i), (np.eye(16)[d] * n).tolist()) for d in range(16) for i, n in zip(ids[d], lengths, strict=True)]
+    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    queries = vectors.filter(F.col("vec_id").isin(ids[:, -1].tolist()))
+    found = neighbours.nearest(vectors, queries, k=20, reach=1.0).toPandas()
+    for own in ids:
+        part = found[found["query_id"] == own[-1]].sort_values("rank")
+        assert part["vec_id"].tolist() == [*own[9::-1], *sorted(own[10:50])[:10]]
