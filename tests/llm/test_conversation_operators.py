@@ -81,7 +81,7 @@ def _plain_tree(conversations: dict) -> set[tuple]:
         (m[0], len(p), members[p[:-1]][0] if p else None, len(m), children[p], leaves[p], saved[p],
          _sha(",".join(str(c) for c in m if len(conversations[c]) == len(p))))
         for p, m in members.items()
-    }
+    }
 
 
 @pytest.mark.parametrize("batch_turns", [10, 500_000])
