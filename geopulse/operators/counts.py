@@ -47,7 +47,11 @@ def period_counts(messages: DataFrame, keys: Sequence[str] = LOCATION) -> DataFr
     and a month row that are summed again. The input is scanned once and the
     second shuffle carries only daily aggregates.
     """
-    daily = daily_counts(messages, keys)
+    return both_grains(daily_counts(messages, keys), keys)
+
+
+def both_grains(daily: DataFrame, keys: Sequence[str] = LOCATION) -> DataFrame:
+    """Day and month rows of daily counts: (grain, keys..., date, count)."""
     grains = F.array(
         F.struct(F.lit("day").alias("grain"), F.col("date").alias("date")),
         F.struct(F.lit("month").alias("grain"), (F.col("date") / 100).cast("int").alias("date")),

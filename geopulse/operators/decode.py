@@ -17,6 +17,8 @@ Rejected lines keep the raw text and get one reason:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +53,15 @@ def _timestamp() -> Column:
 
 
 def classify(
-    lines: DataFrame, value_col: str = "value", live_sender_first: bool = False, with_object: bool = False
+    lines: DataFrame, value_col: str = "value", live_sender_first: bool = False, extra: Sequence[str] = ()
 ) -> DataFrame:
     """Add the message columns and ``reason`` (NULL for a valid message).
 
     ``sender_id`` takes ``senderID`` and falls back to ``sender_id``; with
     ``live_sender_first`` the order is reversed, as for topic records.
-    ``with_object`` adds ``is_object``: whether the line is a JSON object at all.
+    ``extra`` names further columns to add: ``is_object``, whether the line is a JSON
+    object at all; ``user_ids``, the integers in its creator and sender fields; and
+    ``county_pair``, a county given as a list of two strings.
 
     The parse and the fields that decide validity (state, county, timestamp)
     are produced by generators (one row in, one row out). Filters on the
@@ -121,9 +125,13 @@ def classify(
     )
     helpers = [c for c in typed.columns if c.startswith("_gp_")]
     typed = typed.withColumn("reason", reason)
-    if with_object:
-        typed = typed.withColumn("is_object", F.coalesce("_gp_object", F.lit(False)))
-    return typed.drop(*helpers)
+    pair = F.when(F.col(_k("county")).eqNullSafe("ARRAY<STRING>"), F.try_variant_get(F.col(_f("county")), "$", "array<string>"))
+    offered = {
+        "is_object": F.coalesce("_gp_object", F.lit(False)),
+        "user_ids": F.when(F.col("_gp_object"), F.array_compact(F.array(F.col("creator_id"), *senders))),
+        "county_pair": F.when((F.size(pair) == 2) & F.get(pair, 0).isNotNull() & F.get(pair, 1).isNotNull(), pair),
+    }
+    return typed.withColumns({name: offered[name] for name in extra}).drop(*helpers)
 
 
 def valid_messages(classified: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.keys import month_key
 from geopulse.operators import counts as C
+from geopulse.operators import views
 from geopulse.operators.decode import classify, rejected_lines, valid_messages
 from geopulse.session import checkpoint_root, new_work_dir
 from geopulse.sources.lines import history_lines
@@ -99,48 +100,6 @@ def history_typed_copy(spark: SparkSession, tables_dir: str, out: str | None = N
     return read_typed_copy(spark, out)
 
 
-def write_view(view: DataFrame, path: str) -> None:
-    """Replace a stored view as a whole, clustered by county for keyed reads."""
-    (
-        view.hint("rebalance", "state", "county")
-        .sortWithinPartitions("state", "county", "date")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
-
-
-def rebuild_views(
-    spark: SparkSession, tables_dir: str, out: str, grains: tuple[str, ...] = ("daily", "monthly")
-) -> dict[str, str]:
-    """Recompute the daily and/or monthly views from all history and replace them.
-
-    History is decoded once into the typed table (with its quarantine); the
-    daily view aggregates the typed table, reading only the state, county
-    and ts columns, and months are rolled up from the stored daily view when
-    both are rebuilt.
-    """
-    return rebuild_from_lines(history_lines(spark, tables_dir), out, grains)
-
-
-def rebuild_from_lines(lines: DataFrame, out: str, grains: tuple[str, ...] = ("daily", "monthly")) -> dict[str, str]:
-    """Rebuild the views from any line frame (a line table or text files)."""
-    spark = lines.sparkSession
-    typed = f"{out}/typed"
-    write_typed_copy(classify(lines), typed)
-    paths = {"typed": typed}
-    if "daily" in grains:
-        write_view(C.daily_counts(read_typed_copy(spark, typed)), f"{out}/daily")
-        paths["daily"] = f"{out}/daily"
-    if "monthly" in grains:
-        if "daily" in grains:
-            monthly = C.months_from_days(spark.read.parquet(f"{out}/daily"))
-        else:
-            monthly = C.monthly_counts(read_typed_copy(spark, typed))
-        write_view(monthly, f"{out}/monthly")
-        paths["monthly"] = f"{out}/monthly"
-    return paths
-
-
 def daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily view of all history, materialised in the checkpoint folder.
 
@@ -158,16 +117,27 @@ def monthly_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.monthly_counts(history_messages(spark, tables_dir)).checkpoint()
 
 
+def rebuilt_store(spark: SparkSession, tables_dir: str) -> str:
+    """A new view store that counts all history, and its path."""
+    store = new_work_dir(spark, "views")
+    views.rebuild_store(history_lines(spark, tables_dir), store)
+    return store
+
+
+def rebuilt_view(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
+    """One grain of the views, recounted from all history and stored."""
+    stored = views.read_store(spark, rebuilt_store(spark, tables_dir))
+    return stored.filter(F.col("grain") == grain).select("state", "county", "date", "count")
+
+
 def rebuild_daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the stored daily view from all history and return it."""
-    paths = rebuild_views(spark, tables_dir, new_work_dir(spark, "views"), ("daily",))
-    return spark.read.parquet(paths["daily"]).select("state", "county", "date", "count")
+    return rebuilt_view(spark, tables_dir, "day")
 
 
 def rebuild_monthly_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the stored monthly view from all history and return it."""
-    paths = rebuild_views(spark, tables_dir, new_work_dir(spark, "views"), ("monthly",))
-    return spark.read.parquet(paths["monthly"]).select("state", "county", "date", "count")
+    return rebuilt_view(spark, tables_dir, "month")
 
 
 def county_message_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.keys import day_key, time_key
 from geopulse.operators import counties as K
-from geopulse.plans.history import classified_sql
+from geopulse.plans.history import DAILY_VIEW_SQL, MONTHLY_VIEW_SQL, classified_sql, rebuild_daily_view, rebuilt_store
 from geopulse.session import new_work_dir, table_path
 from geopulse.sources.topic import read_record_stream
-from geopulse.streaming import live, sinks
+from geopulse.streaming import live, sinks, topped
 from geopulse.streaming.runner import drain, start_batches
 
 DEFAULT_CODE = "us-ca-001"
@@ -95,6 +95,21 @@ def recent_for(top: DataFrame, codes: DataFrame, code: str, n: int = 5) -> DataF
     return picked.select("rank", day_key("ts").alias("date"), time_key("ts").alias("time"), "message", "sender_id")
 
 
+def live_topped_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and monthly counts up to this minute: the stored views plus live messages they lack."""
+    work, store = new_work_dir(spark, "topped_views"), rebuilt_store(spark, tables_dir)
+    handler = topped.topped_handler(f"{work}/files", f"{work}/live", store)
+    run_batches(spark, _records(spark, tables_dir), handler, work)
+    return topped.read_topped_views(spark, f"{work}/live", store)
+
+
+def live_vs_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counties that are busier now than usual: shares of five-minute windows against shares of history."""
+    work = new_work_dir(spark, "live_vs_usual")
+    run_batches(spark, _records(spark, tables_dir), live.counts_handler(f"{work}/counts", live.window_partials), work)
+    return live.busier_than_usual(live.read_counts(spark, f"{work}/counts"), rebuild_daily_view(spark, tables_dir))
+
+
 def stream_late_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per five minutes of arrival: messages, late ones, early ones, worst lag."""
     work = new_work_dir(spark, "late_report")
@@ -270,3 +285,24 @@ SELECT c.county_code, c.state, c.county, coalesce(e.count, 0)::BIGINT AS count
 FROM county_codes c
 LEFT JOIN ev e ON e.state = c.state AND e.county = c.county AND e.interval_id = (SELECT max(interval_id) FROM ev)
 """
+
+_STREAM_MESSAGES = classified_sql("SELECT value FROM stream_records", "value", live_first=True)
+
+LIVE_TOPPED_VIEWS_SQL = f"""
+WITH stored AS (SELECT 'day' AS grain, * FROM ({DAILY_VIEW_SQL}) UNION ALL SELECT 'month', * FROM ({MONTHLY_VIEW_SQL})),
+live AS ({_STREAM_MESSAGES} SELECT 'day' AS grain, * FROM daily UNION ALL SELECT 'month', * FROM monthly)
+SELECT grain, state, county, date, coalesce(stored.count, 0)::BIGINT AS archived, coalesce(live.count, 0)::BIGINT AS live,
+  (coalesce(stored.count, 0) + coalesce(live.count, 0))::BIGINT AS count
+FROM stored FULL JOIN live USING (grain, state, county, date)
+"""
+
+LIVE_VS_USUAL_SQL = f"""
+WITH history AS (SELECT state, county, sum(count) AS past FROM ({DAILY_VIEW_SQL}) GROUP BY ALL),
+live AS ({_STREAM_MESSAGES} SELECT floor(epoch(ts) / 300)::BIGINT * 300 AS window_start, state, county, count(*)::BIGINT AS count FROM messages GROUP BY ALL),
+shares AS (
+  SELECT live.*, live.count / sum(live.count) OVER (PARTITION BY window_start) AS share,
+    coalesce(past / (SELECT sum(past) FROM history), 0)::DOUBLE AS usual
+  FROM live LEFT JOIN history USING (state, county)
+)
+SELECT *, CASE WHEN usual > 0 THEN share / usual END AS lift FROM shares
+"""

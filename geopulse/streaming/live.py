@@ -28,7 +28,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 def located_records(records: DataFrame) -> DataFrame:
     """Records that are JSON objects with string state and county, whatever
     their timestamp (what the arrival-time counts consult)."""
-    decoded = classify(records, live_sender_first=True, with_object=True)
+    decoded = classify(records, live_sender_first=True, extra=["is_object"])
     return decoded.filter(F.col("is_object") & F.col("state").isNotNull() & F.col("county").isNotNull()).drop("is_object")
 
 
@@ -150,6 +150,33 @@ def activity_map(view: DataFrame, codes: DataFrame, as_of: int | None = None) ->
     )
 
 
+# Live traffic against the usual ----------------------------------------------
+
+
+def window_partials(batch: DataFrame, size_s: int = 300) -> DataFrame:
+    """All messages per county and event-time window in one batch, with or without text."""
+    windows = valid_records(batch).groupBy(event_interval(size_s).alias("interval_id"), *LOCATION)
+    return windows.agg(F.count(F.lit(1)).alias("count"))
+
+
+def busier_than_usual(counts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each county's share of a window's messages against its share of history.
+
+    ``counts`` are merged window counts, so records that came late have raised both their
+    county's count and the window's total. ``daily`` is a stored view of daily counts.
+    """
+    totals = counts.groupBy("interval_id").agg(F.sum("count").alias("total"))
+    history = daily.groupBy(*LOCATION).agg(F.sum("count").alias("past"))
+    everything = history.agg(F.sum("past").alias("all_past"))
+    usual = F.coalesce(F.col("past") / F.col("all_past"), F.lit(0.0))
+    share = F.col("count") / F.col("total")
+    joined = counts.join(totals, "interval_id").join(history.join(F.broadcast(everything), F.lit(True)), list(LOCATION), "left")
+    return joined.select(
+        F.col("interval_id").alias("window_start"), *LOCATION, "count", share.alias("share"), usual.alias("usual"),
+        F.when(usual > 0, share / usual).alias("lift"),
+    )
+
+
 # Latest messages -----------------------------------------------------------
 
 TOP_SCHEMA = (

@@ -145,6 +145,12 @@ def archive_files(batch: DataFrame, file_bytes: int) -> DataFrame:
     return dealt.withColumn("file", file).sortWithinPartitions("file", *order).select("value", "file")
 
 
+def archive_name(batch_id: int) -> tuple[str, str]:
+    """The folder of a batch in an archive, and how its file names begin."""
+    name = f"{batch_id:012d}"
+    return f"batch={name}", f"messages-{name}-"
+
+
 def archive_handler(history: str, pending: str, file_bytes: int = ARCHIVE_FILE_BYTES):
     """Write every record value as a text line into both folders.
 
@@ -155,10 +161,10 @@ def archive_handler(history: str, pending: str, file_bytes: int = ARCHIVE_FILE_B
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = archive_files(batch, file_bytes)
+        name, prefix = archive_name(batch_id)
         for folder in (history, pending):
-            name = f"{batch_id:012d}"
-            if not state.path_exists(batch.sparkSession, f"{folder}/batch={name}"):
-                state.publish_text(files, "file", folder, f"batch={name}", f"messages-{name}-", ".dat")
+            if not state.path_exists(batch.sparkSession, f"{folder}/{name}"):
+                state.publish_text(files, "file", folder, name, prefix, ".dat")
 
     return skip_empty(handle)
 

@@ -48,11 +48,10 @@ def test_period_counts_scans_once(spark, small_dir):
     assert plan.count("FileScan") == 1 or "Reused" in plan
 
 
-def test_keyed_read_of_a_stored_view_is_pushed_down(spark, small_dir, tmp_root):
+def test_keyed_read_of_a_stored_view_is_pushed_down(spark, small_dir):
     from geopulse.plans.counties import county_series
 
-    paths = history.rebuild_views(spark, small_dir, f"{tmp_root}/keyed_views", ("daily",))
-    view = spark.read.parquet(paths["daily"])
+    view = history.rebuild_daily_view(spark, small_dir)
     codes = spark.read.parquet(f"{small_dir}/county_codes.parquet")
     plan = _plan(county_series(view, codes, "us-ca-001"))
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]

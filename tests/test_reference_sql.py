@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from frames import diff
-from geopulse.plans import analytics, counties, history, live, people, pipeline, reports
+from geopulse.plans import analytics, corrections, counties, history, live, people, pipeline, reports, trends
 
 TABLES = ["message_lines", "stream_records", "users", "county_report", "county_codes", "phrases"]
 
@@ -67,6 +67,12 @@ CASES = [
     (pipeline, "file_manifest_pending", pipeline.FILE_MANIFEST_PENDING_SQL),
     (reports, "reports_from_typed_copy", reports.REPORTS_FROM_TYPED_COPY_SQL),
     (pipeline, "refresh_from_archive", pipeline.REFRESH_FROM_ARCHIVE_SQL),
+    (live, "live_topped_views", live.LIVE_TOPPED_VIEWS_SQL),
+    (live, "live_vs_usual", live.LIVE_VS_USUAL_SQL),
+    (corrections, "erase_users", corrections.ERASE_USERS_SQL),
+    (corrections, "repair_locations", corrections.REPAIR_LOCATIONS_SQL),
+    (trends, "word_trends", trends.WORD_TRENDS_SQL),
+    (trends, "sender_retention", trends.SENDER_RETENTION_SQL),
 ]
 
 

@@ -95,10 +95,8 @@ def test_add_refresh_equals_rebuild(spark, tmp_root):
 
 def test_rejected_delta_lines_are_quarantined(spark, tmp_root):
     store = _seeded(spark, tmp_root, "quarantine")
-    version = views.refresh_store(_lines(spark), store, "add")
-    from geopulse.plans.history import read_quarantine
-
-    rejected = read_quarantine(spark, f"{store}/typed/version={version}").collect()
+    views.refresh_store(_lines(spark), store, "add")
+    rejected = views.read_rejects(spark, store).collect()
     assert [(r["value"], r["reason"]) for r in rejected] == [("{broken", "malformed")]
 
 
@@ -137,6 +135,29 @@ def test_rebuilds_and_refreshes_alternate_on_one_store(spark, tmp_root):
     assert len(_counts(spark, store)) < len(full)
 
 
+def test_refresh_after_a_rebuild_adds_files_that_the_rebuild_dropped(spark, tmp_root):
+    store, lines = f"{tmp_root}/dropped", _lines(spark)
+    only_pending = lines.filter("file_path <> 'history/b.dat'")
+    views.rebuild_store(lines.filter("file_path = 'history/a.txt'"), store)
+    views.refresh_store(only_pending, store)
+    full = _counts(spark, store)
+    # History has no copy of the pending file, so a rebuild leaves it out and a refresh adds it again.
+    views.rebuild_store(only_pending, store)
+    assert _counts(spark, store)[("month", 201502)] == full[("month", 201502)] - 2
+    views.refresh_store(only_pending, store)
+    assert _counts(spark, store) == full
+
+
+def test_second_rebuild_decodes_nothing(spark, tmp_root):
+    store = f"{tmp_root}/decoded_once"
+    first = views.rebuild_store(_lines(spark), store)
+    again = views.rebuild_store(_lines(spark), store)
+    assert spark.read.parquet(f"{store}/counted/version={first}").count() > 0
+    assert spark.read.schema(views.COUNTED_SCHEMA).parquet(f"{store}/counted/version={again}").count() == 0
+    versions = [sorted(map(tuple, views.read_store(spark, store, v).collect())) for v in (first, again)]
+    assert versions[0] == versions[1]
+
+
 def test_typed_copy_decodes_each_file_once(spark, tmp_root):
     from geopulse.plans.reports import extend_typed_copy
     from geopulse.streaming.state import committed_versions
