@@ -27,9 +27,9 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from geopulse.plans import analytics, counties, history, live, models, people, pipeline, reports, synthetic
+from geopulse.plans import analytics, corrections, counties, history, live, models, pages, people, pipeline, reports, synthetic, trends
 
-_MODULES = (history, analytics, counties, people, live, synthetic, models, pipeline, reports)
+_MODULES = (history, analytics, corrections, counties, people, live, synthetic, models, pages, pipeline, reports, trends)
 
 
 def jobs() -> dict[str, Callable]:
