@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from geopulse.functions.draws import uniform_int
 from geopulse.operators.counties import weighted_sample
 
+#: Adds ``ts`` to rows with a ``row_id``, drawn from a seed.
+TimeModel = Callable[[DataFrame, int], DataFrame]
+
 # Default seasonal model: relative weights of each year, month (January
 # first), weekday (Monday first) and hour of day (0 to 23).
 SEASONAL_YEARS = {2012: 1, 2013: 2, 2014: 4}
@@ -72,6 +76,22 @@ def seasonal_times(rows: DataFrame, seed: int, years: dict[int, int] | None = No
     )
 
 
+def fitted_times(shares: DataFrame, id_col: str = "row_id") -> TimeModel:
+    """A time model that draws year, month, weekday and hour as often as a history has them.
+
+    ``shares`` is what ``profiles.time_model`` returns for the history: a row for each year
+    and at most 43 more, so it is read to where the job starts.
+    """
+    counts: dict[str, dict[int, int]] = {part: {} for part in ("year", "month", "weekday", "hour")}
+    for row in shares.select("part", "value", "count").collect():
+        counts[row["part"]][row["value"]] = row["count"]
+    months, weekdays, hours = (
+        [counts[part].get(value, 0) for value in values]
+        for part, values in (("month", range(1, 13)), ("weekday", range(1, 8)), ("hour", range(24)))
+    )
+    return lambda rows, seed: seasonal_times(rows, seed, counts["year"], months, weekdays, hours, id_col)
+
+
 def dense_index(df: DataFrame, key: str, buckets: int = 64) -> DataFrame:
     """Number the rows 0..n-1 (``_idx``) without ordering the whole table in
     one task: rows are numbered within hash buckets, then offset by the
@@ -96,18 +116,19 @@ def synthesize(
     seed: int = 1,
     rows_per_file: int = 375_000,
     num_users: int = 1_000_000,
-    time_model: str = "seasonal",
+    time_model: str | TimeModel = "seasonal",
 ) -> DataFrame:
     """``n`` synthetic messages: file_no, state, county, ts, rank, creator_id,
-    message_id, sender_id, message."""
+    message_id, sender_id, message.
+
+    ``time_model`` is ``seasonal``, ``uniform`` or a function of rows and seed that adds ``ts``.
+    """
     rows = spark.range(n).withColumnRenamed("id", "row_id")
     rows = weighted_sample(rows, weights, seed)
-    if time_model == "uniform":
-        rows = uniform_times(rows, seed)
-    elif time_model == "seasonal":
-        rows = seasonal_times(rows, seed)
-    else:
+    model = {"uniform": uniform_times, "seasonal": seasonal_times}.get(time_model, time_model)
+    if not callable(model):
         raise ValueError(f"unknown time model {time_model!r}")
+    rows = model(rows, seed)
     texts = dense_index(phrases.select("phrase_id", "body"), "phrase_id").persist()
     count = texts.count()
     if count == 0:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.operators import synthesis
+from geopulse.operators import profiles, synthesis
 from geopulse.operators.counties import county_weights
 from geopulse.operators.decode import classify, decode_messages
 from geopulse.operators.encode import bulk_json, encode_live_messages, encode_messages
@@ -48,7 +48,7 @@ def synthesize_messages(
     files: int = 1,
     rows_per_file: int = 375_000,
     num_users: int = 1_000_000,
-    time_model: str = "seasonal",
+    time_model: str | synthesis.TimeModel = "seasonal",
     seed: int = 1,
     out: str | None = None,
 ) -> DataFrame:
@@ -66,6 +66,35 @@ def synthesize_messages(
     return decoded.select("file_no", "state", "county", "ts", "rank", "creator_id", "message_id", "sender_id", "message")
 
 
+def synthesize_like_history(
+    spark: SparkSession,
+    tables_dir: str,
+    n: int | None = None,
+    num_users: int = 1_000_000,
+    time_model: str | synthesis.TimeModel | None = None,
+    seed: int = 1,
+    rows_per_file: int = 375_000,
+    out: str | None = None,
+) -> DataFrame:
+    """A synthetic history with the seasons and counties of the real one, by default as long.
+
+    History is decoded once, to days, hours and counties. ``time_model`` may replace the
+    seasons. The messages are written as JSON-line files and read back from them.
+    """
+    work = new_work_dir(spark, "like_history")
+    history_messages(spark, tables_dir).select("state", "county", "ts").write.parquet(f"{work}/times")
+    past = spark.read.parquet(f"{work}/times")
+    weights = past.groupBy("state", "county").agg(F.count(F.lit(1)).alias("weight"))
+    model = time_model or synthesis.fitted_times(profiles.time_model(past))
+    phrases = spark.read.parquet(table_path(tables_dir, "phrases"))
+    rows = synthesis.synthesize(spark, past.count() if n is None else n, weights, phrases, seed, rows_per_file, num_users, model)
+    out = out or f"{work}/files"
+    write_history_files(rows, out)
+    made = decode_messages(spark.read.schema("value string, file_no int").text(out))
+    number = F.col("file_no").cast("bigint") * rows_per_file + F.col("message_id")
+    return made.select(number.alias("message_id"), "state", "county", "ts", "rank", "creator_id", "sender_id", "message")
+
+
 def encode_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed history back into bulk-shape JSON lines."""
     return encode_messages(history_messages(spark, tables_dir))

@@ -128,3 +128,24 @@ def test_history_files_and_report_round_trip(spark, small_dir, tmp_root):
     a = sorted(map(tuple, county_weights(read_county_report(spark, f"{tmp_root}/report")).collect()))
     b = sorted(map(tuple, county_weights(report).collect()))
     assert a == b
+
+
+def test_history_is_imitated_with_its_own_or_a_given_time_model(spark, small_dir, tmp_root):
+    from geopulse.operators import profiles
+
+    n = 60_000
+    past = history.history_messages(spark, small_dir)
+    made = synthetic.synthesize_like_history(spark, small_dir, n=n, rows_per_file=25_000, out=f"{tmp_root}/like")
+    for count in (profiles.time_model, lambda m: m.groupBy("state", "county").count()):
+        real, fake = (count(m).toPandas() for m in (past, made))
+        keys = [c for c in real.columns if c not in ("count", "share")]
+        both = real.merge(fake, on=keys, how="outer", suffixes=("", "_made"))
+        assert both["count"].notna().all(), "nothing occurs that history lacks"
+        expected = both["count"] / (real["count"].sum() / (4 if "part" in keys else 1)) * n
+        assert ((both["count_made"].fillna(0) - expected).abs() <= 6 * np.sqrt(expected) + 6).all()
+    assert made.agg(F.min("message_id"), F.max("message_id"), F.countDistinct("message_id")).first()[:] == (0, n - 1, n)
+
+    noon = synthetic.synthesize_like_history(
+        spark, small_dir, n=50, time_model=lambda rows, seed: rows.withColumn("ts", F.expr("timestamp_ntz'2020-02-29 12:00:00'"))
+    )
+    assert [str(r["ts"]) for r in noon.select("ts").distinct().collect()] == ["2020-02-29 12:00:00"]
