@@ -2,15 +2,16 @@
 
 Texts are compared as weighted sets of ``SHINGLE``-word shingles with A-Z in lower
 case. Every item has a 64-bit SimHash. A document is read in windows as long as
-an item; windows that share no shingle with the benchmark have similarity 0 and
-are passed over. A window's SimHash is looked up in eight tables, one for each
+an item, wherever its parts are; only windows that cannot be an item's best are passed
+over. A window's SimHash comes from running sums of the shingles' bits and is looked up in eight tables, one for each
 byte of the fingerprint, that hold the items within two bits of every value.
 Fingerprints within ``RADIUS`` bits agree to two bits in at least one byte, so none
 is missed. The items found are compared in full.
 
 The benchmark is used in blocks of ``BLOCK_ITEMS`` items, so what a task receives is
 bounded however large it is. Texts with fewer words than a shingle count as one
-shingle; null and empty texts match nothing.
+shingle; null and empty texts match nothing. Repeated rows are searched one by one, an
+empty benchmark or table gives no match, and other columns may have any name.
 """
 
 from __future__ import annotations
@@ -27,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopulse.llm.tables import read
-from geopulse.llm.words import Piece, pieces, run_hashes
+from geopulse.llm.words import Piece, mixed, pieces, run_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Eight bytes that each differ in three bits or more are at least 24 bits apart.
 RADIUS = 23
 BLOCK_ITEMS = 4096
+#: Shingles of a document whose bits are summed together.
+SPAN = 65_536
 _BITS = np.arange(64, dtype=np.uint64)
 
 
@@ -55,10 +58,14 @@ class BenchmarkIndex:
     shingles: list[Counter]
     prints: np.ndarray
     near: np.ndarray
-    #: All shingles in order, with the item and the place in it of each.
+    #: All shingles in order, with the item of each.
     known: np.ndarray
     item: np.ndarray
-    place: np.ndarray
+
+    @property
+    def counts(self) -> np.ndarray:
+        """Shingles of each item."""
+        return np.maximum(self.lengths - SHINGLE, 0) + 1
 
     @property
     def sizes(self) -> list[int]:
@@ -88,38 +95,83 @@ def build_index(ids: list, texts: list[bytes]) -> BenchmarkIndex:
         apart <= 2,
         known[order],
         np.repeat(np.arange(len(runs)), [len(r) for r in runs])[order],
-        np.concatenate([np.arange(len(r)) for r in runs])[order] if runs else np.zeros(0, int),
     )
 
 
+def _prints(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """SimHash of each window from running sums of the shingles' bits."""
+    ones = sums[ends] - sums[starts]
+    return ((2 * ones > (ends - starts)[:, None]).astype(np.uint64) << _BITS).sum(axis=1)
+
+
+def _windows(runs: np.ndarray, shared: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, np.uint64]]:
+    """``(first shingle, shingles, fingerprint)`` of the windows of a document that can be an item's best.
+
+    A window that does not end on a shared shingle is no better than the one before it, so
+    the best window of each size ends on one or starts the document.
+    """
+    longest = int(sizes.max())
+    for low in range(0, len(runs), SPAN):
+        base = max(0, low - longest)
+        bits = ((runs[base : low + SPAN, None] >> _BITS) & np.uint64(1)).astype(np.int32)
+        sums = np.concatenate([np.zeros((1, 64), np.int32), bits.cumsum(axis=0, dtype=np.int32)])
+        here = shared[(shared >= low) & (shared < low + SPAN)] + 1
+        for size in sizes:
+            ends = here[here >= size]
+            starts = ends - size
+            if low <= min(size, len(runs)) - 1 < low + SPAN:
+                starts, ends = np.append(starts, 0), np.append(ends, min(size, len(runs)))
+            yield from zip(starts.tolist(), (ends - starts).tolist(), _prints(sums, starts - base, ends - base), strict=True)
+
+
+def _search(runs: np.ndarray, index: BenchmarkIndex) -> Iterator[tuple[int, int, int, float]]:
+    """``(item, first shingle, shingles, similarity)`` of every window of a document that is like an item."""
+    low, high = np.searchsorted(index.known, runs), np.searchsorted(index.known, runs, "right")
+    shared = np.flatnonzero(high > low)
+    once, first = np.unique(runs[shared], return_index=True)
+    places = shared[first]
+    of = np.concatenate([np.zeros(0, int), *(index.item[low[p] : high[p]] for p in places)]).astype(int)
+    # An item can only be there if the document has enough of its shingles, wherever they are.
+    near = np.flatnonzero(np.bincount(of, minlength=len(index.ids)) >= SIMILARITY * index.counts)
+    near = near[index.lengths[near] >= SHINGLE]
+    if not len(near):
+        return
+    totals = np.concatenate([[np.uint64(0)], np.cumsum(mixed(runs))])
+    seen = set()
+    for start, size, mark in _windows(runs, shared, np.unique(index.counts[near])):
+        # Windows with the same shingles in another order are the same.
+        key = size, (int(totals[start + size]) - int(totals[start])) % 2**64
+        if key in seen:
+            continue
+        seen.add(key)
+        counts = None
+        for item in index.candidates(mark):
+            counts = counts or Counter(runs[start : start + size].tolist())
+            alike = similarity(counts, index.shingles[item])
+            if alike >= SIMILARITY:
+                yield int(item), start, size, alike
+
+
 def find(piece: Piece, index: BenchmarkIndex) -> list[tuple[int, int, int, int, float]]:
     """``(row, item, first word, words, similarity)``: the best window of each item in each document."""
     words = piece.words(lower=True)
-    document, best, seen = words.documents(), {}, set()
+    document, best = words.documents(), {}
     for size in index.sizes:
         runs = run_hashes(words.hashes, size)
         low = np.searchsorted(index.known, runs)
-        hits = np.flatnonzero(index.known[np.minimum(low, len(index.known) - 1)] == runs) if len(index.known) else []
-        for at in hits:
-            row = document[at]
+        hits = np.flatnonzero(index.known[np.minimum(low, len(index.known) - 1)] == runs) if len(index.known) else np.zeros(0, int)
+        hits = hits[document[hits] == document[hits + size - 1]]
+        if size < SHINGLE:  # a short item is one shingle
+            for at in hits:
+                for k in range(low[at], np.searchsorted(index.known, runs[at], "right")):
+                    if index.lengths[index.item[k]] == size:
+                        best.setdefault((document[at], index.item[k]), (at - words.bounds[document[at]], size, 1.0))
+            continue
+        for row in np.unique(document[hits]):
             begin, end = words.bounds[row], words.bounds[row + 1]
-            if at + size > end:
-                continue
-            k = low[at]
-            while k < len(index.known) and index.known[k] == runs[at]:
-                length = min(int(index.lengths[index.item[k]]), end - begin)
-                start = min(max(begin, at - index.place[k]), end - length)
-                k += 1
-                if (start, length) in seen:
-                    continue
-                seen.add((start, length))
-                window = run_hashes(words.hashes[start : start + length], min(SHINGLE, length))
-                counts = None
-                for item in index.candidates(fingerprint(window)):
-                    counts = counts or Counter(window.tolist())
-                    alike = similarity(counts, index.shingles[item])
-                    if alike >= SIMILARITY and alike > best.get((row, item), (0, 0, 0.0))[2]:
-                        best[row, item] = (start - begin, length, alike)
+            for item, first, count, alike in _search(runs[begin : end - size + 1], index):
+                if alike > best.get((row, item), (0, 0, 0.0))[2]:
+                    best[row, item] = (first, count + size - 1, alike)
     return [(int(row), int(item), int(first), int(n), alike) for (row, item), (first, n, alike) in best.items()]
 
 

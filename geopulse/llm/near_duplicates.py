@@ -251,9 +251,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The documents that stay when one of each group of near duplicates does."""
-    gone = near_duplicates(docs, **options).filter(~F.col("kept")).select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs["doc_id"] == F.col("gone"), "left_anti")
+    """The documents that stay when one of each group of near duplicates does.
+
+    All columns are kept, whatever their names; rows that repeat a ``doc_id`` stay or go together.
+    """
+    gone = near_duplicates(docs, **options).filter(~F.col("kept")).select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,19 +3,22 @@
 Vectors are spread over shards of bounded size and each shard gets one tree.
 An extra coordinate makes all vectors equally long, so that the largest inner
 product is the smallest distance and the triangle inequality can prune.
+Queries are brought to the same length, which changes no order.
 ``reach`` scales the distance within which the far side of a node is searched:
 1 is exact, less is faster. Queries visit every shard in blocks.
 
 Vectors that are null, empty, zero, of another length than most, or that hold null
 or non-finite components take no part. Trees hold each different vector once, with
 the ``k + 1`` smallest of its ids: no others can be among a query's ``k`` nearest.
-Ids are added after the search, so that of equal vectors the smallest ids win.
+Ids are added after the search, so that of equal vectors the smallest ids win; of
+different vectors with equal products those with the smallest ids are found first.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -59,11 +62,15 @@ def build(points: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
 
 
 def search(points: np.ndarray, order: np.ndarray, nodes: np.ndarray, queries: np.ndarray, k: int, reach: float) -> np.ndarray:
-    """Rows of the ``k`` nearest points to each query, in any order; -1 where there are fewer."""
+    """Rows of the ``k`` nearest points to each query, in any order; of equally near ones the first rows.
+
+    All points and queries have length 1. A point's squared distance and its row make one
+    integer, so the smallest integers are the nearest points, and the first of those that tie.
+    """
     at = {(int(n[0]), int(n[2])): n for n in nodes}
-    best = np.full((len(queries), k), np.inf)
-    found = np.full((len(queries), k), -1)
-    squares = (points**2).sum(axis=1)
+    bits = len(points).bit_length()
+    unit = float(1 << (60 - bits))
+    best = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def visit(start: int, end: int, who: np.ndarray) -> None:
         if not len(who):
@@ -71,23 +78,20 @@ def search(points: np.ndarray, order: np.ndarray, nodes: np.ndarray, queries: np
         node = at.get((start, end))
         if node is None:
             rows = order[start:end]
-            near = squares[rows] - 2 * queries[who] @ points[rows].T + (queries[who] ** 2).sum(axis=1)[:, None]
-            near = np.hstack([best[who], np.sqrt(np.maximum(near, 0))])
-            rows = np.hstack([found[who], np.broadcast_to(rows, (len(who), len(rows)))])
-            top = np.argpartition(near, k - 1, axis=1)[:, :k]
-            best[who] = np.take_along_axis(near, top, 1)
-            found[who] = np.take_along_axis(rows, top, 1)
+            near = np.maximum(2 - 2 * queries[who] @ points[rows].T, 0)
+            near = np.rint(near * unit).astype(np.int64) << bits | rows
+            best[who] = np.partition(np.hstack([best[who], near]), k - 1, axis=1)[:, :k]
             return
         middle, radius = int(node[1]), node[4]
         gap = np.linalg.norm(queries[who] - points[int(node[3])], axis=1) - radius
         halves = ((start, middle), (middle, end))
         for side, mine in ((0, gap < 0), (1, gap >= 0)):
             visit(*halves[side], who[mine])
-            far = mine & (np.abs(gap) <= reach * best[who].max(axis=1))
-            visit(*halves[1 - side], who[far])
+            worst = np.sqrt(((best[who].max(axis=1) >> bits) + 1) / unit)
+            visit(*halves[1 - side], who[mine & (np.abs(gap) <= reach * worst + 1e-9)])
 
     visit(0, len(points), np.arange(len(queries)))
-    return found
+    return best & ((1 << bits) - 1)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: float = 0.8) -> DataFrame:
@@ -105,6 +109,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: float =
     blocks = max(1, -(-queries.count() // BLOCK_ROWS))
 
     def index(table: pa.Table) -> pa.Table:
+        table = table.take(pc.sort_indices(pc.list_element(table.column("ids"), 0)))
         x = _matrix(table.column("vector"))
         extra = np.sqrt(np.maximum(longest - (x**2).sum(axis=1), 0))
         order, nodes = build(np.column_stack([x, extra]))
@@ -128,10 +133,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: float =
         ids, copies = (np.frombuffer(row[c].as_py(), np.int64) for c in ("ids", "copies"))
         x = np.frombuffer(row["points"].as_py()).reshape(len(copies), -1)
         order, nodes = np.frombuffer(row["order"].as_py(), np.int64), np.frombuffer(row["nodes"].as_py()).reshape(-1, 5)
+        length = np.sqrt(longest)
+        unit = np.column_stack([q / np.linalg.norm(q, axis=1, keepdims=True), np.zeros(len(q))])
         # A few more than asked for, as distances and products round differently.
-        found = search(x, order, nodes, np.column_stack([q, np.zeros(len(q))]), min(len(x), k + 5), reach)
-        query, column = np.nonzero(found >= 0)
-        hit = found[query, column]
+        some = min(len(x), k + 5)
+        hit = search(x / length, order, nodes / [1, 1, 1, 1, length], unit, some, reach).ravel()
+        query = np.repeat(np.arange(len(q)), some)
         score = (x[hit, :-1] * q[query]).sum(axis=1)
         times = copies[hit]
         at = np.repeat((np.cumsum(copies) - copies)[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())

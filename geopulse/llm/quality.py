@@ -27,9 +27,10 @@ from geopulse.llm.tables import read
 
 BLOCK_BYTES = 4096
 DICTIONARY_BYTES = 112_640
-#: The fit uses at most this many labelled texts of each kind, none longer than this many bytes.
+#: The fit uses at most this many labelled texts of each kind.
 SAMPLE_ROWS = 2000
-SAMPLE_BYTES = 32_768
+#: Of a longer text the fit sees this many blocks, spread evenly from its start to its end.
+SAMPLE_BLOCKS = 16
 
 
 @dataclass
@@ -97,14 +98,26 @@ def fit(texts: list[bytes], labels: np.ndarray) -> QualityModel:
     return QualityModel(model.good, model.bad, float(w[0] / scale), float(w[1]))
 
 
+def spread_blocks(text):
+    """A binary column's text, or evenly spread blocks of it if it is long."""
+    last = F.length(text) - BLOCK_BYTES
+    starts = [F.floor(last * (i / (SAMPLE_BLOCKS - 1))).cast("int") for i in range(SAMPLE_BLOCKS)]
+    blocks = F.concat(*(F.substring(text, start + 1, F.lit(BLOCK_BYTES)) for start in starts))
+    return F.when(F.length(text) > SAMPLE_BLOCKS * BLOCK_BYTES, blocks).otherwise(text)
+
+
 def fit_from_labels(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, fold: int = 5) -> QualityModel:
-    """Fit on a bounded sample of labelled documents outside the held-out fold."""
+    """Fit on a bounded sample of labelled documents outside the held-out fold.
+
+    Labels of documents that ``docs`` lacks are left out before the sample is drawn.
+    """
     usable = labels.filter(F.col("quality").isin(0, 1) & ~held_out(fold)).select("doc_id", "quality")
+    usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     order = F.xxhash64("doc_id")
     picked = [usable.filter(F.col("quality") == k).orderBy(order, "doc_id").limit(rows) for k in (0, 1)]
     totals = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
-    sample = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    sample = sample.filter(F.length("text") <= SAMPLE_BYTES).join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    sample = docs.select("doc_id", spread_blocks(F.coalesce("text", F.lit("")).cast("binary")).alias("text"))
+    sample = sample.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
     found = sorted((r["doc_id"], r["quality"], bytes(r["text"])) for r in sample.collect())
     model = fit([t for _, _, t in found], np.array([q for _, q, _ in found]))
     if model.slope and sum(totals.values()):
@@ -135,7 +148,11 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.3) -> DataFrame:
-    """The documents that score ``least`` or more, with their own columns."""
+    """The documents that score ``least`` or more, with their own columns.
+
+    Rows are judged one by one, so equal texts stay or go together, and extra columns
+    may have any name.
+    """
     return score(docs, model).filter(F.col("score") >= least).select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
