@@ -53,7 +53,9 @@ def test_keyed_read_of_a_stored_view_is_pushed_down(spark, small_dir):
 
     view = history.rebuild_daily_view(spark, small_dir)
     codes = spark.read.parquet(f"{small_dir}/county_codes.parquet")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = _plan(county_series(view, codes, "us-ca-001"))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "EqualTo(state,CA)" in scan and "EqualTo(county," in scan
     assert county_series(view, codes, "no-such-code").count() == 0
