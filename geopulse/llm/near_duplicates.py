@@ -11,10 +11,12 @@ on full sets. A pair of similarity 0.8 is missed with a chance below two in a
 million, whatever the length of the documents.
 
 Documents with equal sets form one class and only its first document is compared.
-In each band bucket all members are compared with the first one. Members that this
-leaves in different groups are then compared with each other in blocks, and one
-link between two groups is enough: every link found by the bands counts, and
-pairs within a group are never listed.
+In each band bucket all members are compared with the first one. Where more members
+than a block holds are not linked to it, the first of those is compared with the rest,
+and so on while that links a fair share of them. Members outside the largest group of
+their bucket are then compared with all others in blocks, and one link between two
+groups is enough: every link found by the bands counts, and pairs within the largest
+group are never listed.
 
 Texts of fewer words are one shingle; null and empty texts are linked with nothing.
 ``doc_id`` identifies documents; rows that repeat an id share a group.
@@ -45,6 +47,10 @@ COLLISION = 2.0**-MANTISSA / 3
 ERRORS = 5
 #: Documents of a bucket that are compared together.
 BLOCK_SETS = 512
+#: Another first member is tried while it links one in this many of the members left over.
+WORTHWHILE = 8
+#: Parts that the members of one bucket are dealt to when they are looked up.
+PARTS = 64
 _SALT = np.uint64(0xA0761D6478BD642F)
 #: Gives each bucket a hash of its own for sets that leave it empty.
 _OWN = mixed(np.arange(1, BUCKETS + 1, dtype=np.uint64) * _SALT)[:, None]
@@ -193,19 +199,62 @@ def _links_between(labels: np.ndarray, sets: list[np.ndarray], percent: int) ->
     return np.unique(np.column_stack([labels[one], labels[two]]), axis=0)
 
 
-def _across(around: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that share a bucket, and so its first document, but no group yet.
+def _with_bucket(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Join members (``one``, ``two``) with facts on some buckets (``one``); no bucket goes to one task."""
+    members = members.withColumn("part", F.pmod(F.xxhash64("two"), F.lit(PARTS)).cast("int"))
+    buckets = buckets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return members.join(buckets, ["one", "part"]).drop("part")
+
+
+def _more_hubs(around: DataFrame, links: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``links`` with those to further first members of large buckets.
 
     ``around`` has the first document of each bucket (``one``) with the members
-    (``two``). Members are compared in blocks, so the largest group fits a task.
+    (``two``) and their set sizes. A first document that is unlike the rest would
+    otherwise leave a whole bucket to be compared in blocks.
+    """
+    left = around.filter("one != two").join(links, ["one", "two"], "left_anti").select("one", "two", "n_shingles")
+    while True:
+        hubs = left.groupBy("one").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("two", "n_shingles")).alias("hub"))
+        hubs = stored(hubs.filter(F.col("members") > BLOCK_SETS).select("one", "hub"), "further_hubs")
+        if hubs.isEmpty():
+            return links
+        rows = _with_bucket(left, hubs).filter(F.col("two") != F.col("hub.two"))
+        rows = stored(rows.select("one", "two", "n_shingles", F.col("hub.two").alias("hub"), F.col("hub.n_shingles").alias("n")), "left_over")
+        fits = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent
+        found = _confirm(rows.filter(fits).select(F.col("hub").alias("one"), "two").distinct(), classes, sets, percent)
+        links = links.unionByName(found)
+        left = rows.join(found.withColumnRenamed("one", "hub"), ["hub", "two"], "left_anti").select("one", "two", "n_shingles")
+        left = stored(left, "still_left")
+        before = rows.count()
+        if (before - left.count()) * WORTHWHILE < before:
+            return links
+
+
+def blocks_to_compare(around: DataFrame, groups: DataFrame) -> DataFrame:
+    """``one, p, q, label, doc_id``: members of buckets with several groups, once for each block they meet.
+
+    ``around`` has the first document of each bucket (``one``) with the members
+    (``two``). The blocks of a bucket's largest group meet only those of the other
+    members, so one odd member costs no more than one pass over its bucket.
     """
     labelled = around.join(groups, "two", "left").withColumn("label", F.coalesce("label", "two"))
-    several = labelled.groupBy("one").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
-    several = several.filter(F.col("low") < F.col("high")).select("one", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
-    rows = labelled.join(several, "one").withColumn("block", F.pmod(F.xxhash64("two"), "blocks").cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("one", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "label", F.col("two").alias("doc_id"))
-    rows = rows.join(sets, "doc_id").repartition("one", "p", "q").sortWithinPartitions("one", "p", "q")
+    sizes = labelled.groupBy("one", "label").agg(F.count(F.lit(1)).alias("n"))
+    several = sizes.groupBy("one").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n")).filter(F.col("most.n") < F.col("n"))
+    main, small = F.ceil(F.col("most.n") / BLOCK_SETS), F.col("n") <= BLOCK_SETS
+    rest = F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("most.n")) / BLOCK_SETS)).cast("int")
+    several = several.select("one", F.when(~small, F.col("most.label")).alias("main"), rest.alias("rest"), F.when(small, 0).otherwise(main).cast("int").alias("mains"))
+    rows, of_main = _with_bucket(labelled, several), F.col("label").eqNullSafe(F.col("main"))
+    place = F.xxhash64("two")
+    rows = rows.withColumn("block", F.when(of_main, F.col("rest") + F.pmod(place, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(place, "rest")).cast("int"))
+    meets = F.when(of_main, F.col("rest")).otherwise(F.col("rest") + F.col("mains"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
+    return rows.select("one", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "label", F.col("two").alias("doc_id"))
+
+
+def _across(around: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a bucket, and so its first document, but no group yet."""
+    rows = blocks_to_compare(around, groups).join(sets, "doc_id").repartition("one", "p", "q").sortWithinPartitions("one", "p", "q")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("one", "p", "q", "label", "shingles")
@@ -240,6 +289,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     around = stored(around.distinct(), "hub_pairs")
     fits = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent
     links = _confirm(around.filter((F.col("one") != F.col("two")) & fits), classes, sets, percent)
+    links = _more_hubs(around, links, classes, sets, percent)
     groups = stored(connected_components(links.select(F.col("one").alias("src"), F.col("two").alias("dst"))), "first_groups")
     more = _across(around.select("one", "two"), groups.withColumnRenamed("id", "two"), sets, percent)
 

@@ -111,3 +111,32 @@ def test_one_of_each_group_stays_whatever_the_columns(spark):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4, 4]
+
+
+def test_odd_first_documents_do_not_make_a_bucket_quadratic(spark, monkeypatch):
+    """Near copies whose smallest ids share their bands but are too different, against all pairs."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 16)
+    compared, blocks = [], near_duplicates.blocks_to_compare
+
+    def counted(around, groups):
+        found = blocks(around, groups)
+        compared.append(found.count() / max(1, around.select("one").distinct().count()))
+        return found
+
+    monkeypatch.setattr(near_duplicates, "blocks_to_compare", counted)
+    base = [f"w{i}" for i in range(120)]
+    for n in (100, 400):
+        texts = [[f"odd{k}" if 30 * k <= i < 30 * k + 22 else w for i, w in enumerate(base)] for k in range(2)]
+        texts += [[f"own{k}" if i == k % 120 else w for i, w in enumerate(base)] for k in range(n)]
+        sets = [set(zip(t, t[1:], strict=False)) for t in texts]
+        group = list(range(len(texts)))
+        for i, a in enumerate(sets):
+            for j in range(i):
+                if group[i] != group[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                    low, high = sorted((group[i], group[j]))
+                    group = [low if g == high else g for g in group]
+        assert len(set(group)) > 1
+        docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+        got = near_duplicates.near_duplicates(docs, size=2).collect()
+        assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+    assert compared[1] < 6 * compared[0]
