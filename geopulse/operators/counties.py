@@ -10,29 +10,47 @@ from geopulse.functions.report import grouped_int, line_weight, report_fields, s
 
 LOCATION = ("state", "county")
 
-# Broadcast a dimension only below this many rows; larger ones are shuffled.
-
 
 def read_county_report(spark, path: str) -> DataFrame:
     """A labor-force report stored as a text file, one ``line`` per row."""
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def county_weights(report: DataFrame, divisor: int = 1000) -> DataFrame:
-    """One weight per (state, county) from the labor-force report.
+def report_figures(report: DataFrame) -> DataFrame:
+    """``state, county, period, n`` of each body line of the labor-force report.
 
     A body line has at least six pipe-separated fields and a whole number in
     field 5; every other line (headers, rulers, blanks, footers, ``(n)``) is
-    skipped by shape, not by position. Each line's weight is floored before
-    the sum, so repeated lines each count.
+    skipped by shape, not by position.
     """
     fields = report.select(report_fields(F.col("line")).alias("f"))
     body = fields.filter(F.size("f") >= 6).select(
-        F.get("f", 3).alias("title"), grouped_int(F.get("f", 5)).alias("n")
+        F.get("f", 3).alias("title"), F.trim(F.get("f", 4)).alias("period"), grouped_int(F.get("f", 5)).alias("n")
     ).filter(F.col("n").isNotNull())
     county, state = split_area(F.col("title"))
+    return body.select(state.alias("state"), county.alias("county"), "period", "n")
+
+
+def messages_per_capita(monthly: DataFrame, report: DataFrame) -> DataFrame:
+    """Monthly messages per 1,000 of labor force, for every county of the report in every month with messages.
+
+    A county's labor force is the mean over its periods; a repeated line counts once.
+    """
+    force = report_figures(report).distinct().groupBy(*LOCATION).agg(F.avg("n").alias("labor_force"))
+    months = monthly.select("date").distinct()  # one row per calendar month
+    counted = force.crossJoin(F.broadcast(months)).join(monthly, [*LOCATION, "date"], "left")
+    count = F.coalesce("count", F.lit(0)).cast("bigint")
+    rate = F.when(F.col("labor_force") != 0, 1000 * count / F.col("labor_force"))
+    return counted.select(*LOCATION, "date", count.alias("count"), "labor_force", rate.alias("rate"))
+
+
+def county_weights(report: DataFrame, divisor: int = 1000) -> DataFrame:
+    """One weight per (state, county) from the labor-force report.
+
+    Each line's weight is floored before the sum, so repeated lines each count.
+    """
     return (
-        body.select(state.alias("state"), county.alias("county"), line_weight(F.col("n"), divisor).alias("w"))
+        report_figures(report).select(*LOCATION, line_weight(F.col("n"), divisor).alias("w"))
         .groupBy(*LOCATION)
         .agg(F.sum("w").cast("bigint").alias("weight"))
     )

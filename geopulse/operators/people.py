@@ -151,3 +151,38 @@ def sender_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return spans.join(places, ["sender_id", "session"]).select(
         "sender_id", "start_ts", "end_ts", "messages", "counties"
     )
+
+
+def missed_messages(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user: what was written in their home county since they last wrote anywhere.
+
+    No user meets single messages. A county's messages are reduced to seconds, and its
+    writers to the second of their last message: whoever wrote later than a user did has
+    a last message after theirs. The sums after a second are those of later days plus
+    those of the rest of its day, so no window holds more than a day of one county.
+    """
+    checkpoint_root(messages.sparkSession)
+    senders = messages.groupBy(*LOCATION, "sender_id").agg(F.max("ts").alias("last_ts")).checkpoint()
+    known = senders.filter(F.col("sender_id").isNotNull())
+    wrote = known.groupBy(F.col("sender_id").alias("user_id")).agg(F.max("last_ts").alias("last_ts"))
+    homes = users.filter(F.col("state").isNotNull() & F.col("county").isNotNull()).select("user_id", *LOCATION)
+    never = F.lit(-(2**40))
+    homes = homes.join(wrote, "user_id", "left").withColumn("second", F.coalesce(epoch_seconds_ntz("last_ts"), never))
+
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    second = epoch_seconds_ntz("ts").alias("second")
+    moments = messages.select(*LOCATION, second, one.alias("missed"), none.alias("writers"))
+    moments = moments.unionByName(known.select(*LOCATION, epoch_seconds_ntz("last_ts").alias("second"), none.alias("missed"), one.alias("writers")))
+    moments = moments.unionByName(homes.select(*LOCATION, "second", none.alias("missed"), none.alias("writers")))
+    sums = [F.sum(c).alias(c) for c in ("missed", "writers")]
+    moments = moments.groupBy(*LOCATION, "second").agg(*sums).withColumn("day", F.floor(F.col("second") / 86400))
+    days = moments.groupBy(*LOCATION, "day").agg(*sums)
+    later = Window.partitionBy(*LOCATION).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*LOCATION, "day", *(F.coalesce(F.sum(c).over(later), none).alias(f"{c}_later") for c in ("missed", "writers")))
+    rest = Window.partitionBy(*LOCATION, "day").orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, -1)
+    after = moments.select(*LOCATION, "day", "second", *(F.coalesce(F.sum(c).over(rest), none).alias(c) for c in ("missed", "writers")))
+    after = after.join(days, [*LOCATION, "day"]).select(*LOCATION, "second", *((F.col(c) + F.col(f"{c}_later")).alias(c) for c in ("missed", "writers")))
+
+    newest = senders.groupBy(*LOCATION).agg(F.max("last_ts").alias("newest_ts"))
+    found = homes.join(after.filter("missed > 0"), [*LOCATION, "second"]).join(newest, list(LOCATION))
+    return found.select("user_id", "last_ts", "missed", "writers", "newest_ts")

@@ -1,15 +1,16 @@
-"""Words of messages per month, and how long senders stay."""
+"""Words of messages per month, the days that they name, and how long senders stay."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.functions.keys import month_key, previous_month_key
+from geopulse.functions.keys import day_key, month_key, previous_month_key
 
 #: Letters, combining marks, decimal digits and apostrophes; a word holds a letter or digit.
 WORD = r"[\p{L}\p{M}\p{Nd}']+"
 LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
 def words(text: Column) -> Column:
@@ -56,3 +57,19 @@ def sender_retention(messages: DataFrame) -> DataFrame:
         "active",
         (F.col("active") / F.col("size")).alias("share"),
     )
+
+
+def named_days(text: Column, ts: Column) -> Column:
+    """The different days that a text of time ``ts`` names: today, tomorrow, or the next such weekday."""
+    day, found = F.to_date(ts), words(text)
+    ahead = {"today": F.lit(0), "tomorrow": F.lit(1)}
+    ahead |= {name: F.pmod(F.lit(i) - F.weekday(day), F.lit(7)) for i, name in enumerate(WEEKDAYS)}
+    days = [F.when(F.array_contains(found, name), F.date_add(day, days)) for name, days in ahead.items()]
+    return F.array_distinct(F.array_compact(F.array(*days)))
+
+
+def meetup_calendar(messages: DataFrame) -> DataFrame:
+    """Per county and day: the messages that name the day, and their different senders."""
+    named = messages.filter(F.col("message").isNotNull()).withColumn("day", F.explode(named_days(F.col("message"), F.col("ts"))))
+    per_sender = named.groupBy("state", "county", day_key("day").alias("date"), "sender_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_sender.groupBy("state", "county", "date").agg(F.sum("n").alias("messages"), F.count("sender_id").alias("senders"))

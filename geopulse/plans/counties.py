@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geopulse.operators import counties as K
 from geopulse.operators.counts import daily_counts, monthly_counts
 from geopulse.plans.history import CLASSIFIED_LINES_SQL, history_messages
-from geopulse.session import table_path
+from geopulse.session import checkpoint_root, table_path
 
 DEFAULT_CODE = "us-ca-001"
 
@@ -27,6 +27,13 @@ def county_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.county_dimension(county_weights(spark, tables_dir), _table(spark, tables_dir, "county_codes"))
 
 
+def messages_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly messages per 1,000 of each county's labor force."""
+    monthly = monthly_counts(history_messages(spark, tables_dir))
+    checkpoint_root(spark)
+    return K.messages_per_capita(monthly.checkpoint(), _table(spark, tables_dir, "county_report"))
+
+
 def weighted_county_sample(
     spark: SparkSession, tables_dir: str, n: int = 1_000_000, seed: int = 11
 ) -> DataFrame:
@@ -93,3 +100,18 @@ SELECT (row_number() OVER (ORDER BY d.date))::INT AS position, d.date, d.count
 FROM monthly d JOIN county_codes c ON c.state = d.state AND c.county = d.county
 WHERE c.county_code = 'us-ca-001'
 """
+
+MESSAGES_PER_CAPITA_SQL = CLASSIFIED_LINES_SQL + """
+, split AS (SELECT string_split(line, '|') AS f FROM county_report),
+body AS (SELECT trim(f[4]) AS title, trim(f[5]) AS period, replace(trim(f[6]), ',', '') AS n FROM split WHERE len(f) >= 6),
+figures AS (
+  SELECT DISTINCT CASE WHEN strpos(title, ',') > 0 THEN trim(split_part(title, ',', 2)) ELSE 'DC' END AS state,
+    CASE WHEN strpos(title, ',') > 0 THEN trim(split_part(title, ',', 1)) ELSE title END AS county, period, n::BIGINT AS n
+  FROM body WHERE regexp_full_match(n, '[0-9]+')
+),
+force AS (SELECT state, county, avg(n) AS labor_force FROM figures GROUP BY ALL)
+SELECT f.state, f.county, t.date, coalesce(m.count, 0)::BIGINT AS count, labor_force,
+  CASE WHEN labor_force <> 0 THEN 1000 * coalesce(m.count, 0) / labor_force END AS rate
+FROM force f CROSS JOIN (SELECT DISTINCT date FROM monthly) t
+LEFT JOIN monthly m ON m.state = f.state AND m.county = f.county AND m.date = t.date
+"""

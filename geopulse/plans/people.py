@@ -43,6 +43,11 @@ def sender_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
     return P.sender_sessions(history_messages(spark, tables_dir), gap_minutes)
 
 
+def missed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: how much was written in their home county since they last wrote."""
+    return P.missed_messages(history_messages(spark, tables_dir), _users(spark, tables_dir))
+
+
 def encode_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users as JSON objects in the user wire format."""
     from geopulse.operators.encode import encode_users as encode
@@ -107,3 +112,11 @@ SELECT sender_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*)::BIGINT AS me
        count(DISTINCT (state, county))::BIGINT AS counties
 FROM g GROUP BY sender_id, sid
 """
+
+MISSED_MESSAGES_SQL = CLASSIFIED_LINES_SQL + """
+, wrote AS (SELECT sender_id AS user_id, max(ts) AS last_ts FROM messages WHERE sender_id IS NOT NULL GROUP BY sender_id)
+SELECT u.user_id, any_value(w.last_ts) AS last_ts, count(*)::BIGINT AS missed, count(DISTINCT m.sender_id)::BIGINT AS writers, max(m.ts) AS newest_ts
+FROM users u LEFT JOIN wrote w USING (user_id)
+JOIN messages m ON m.state = u.state AND m.county = u.county AND (w.last_ts IS NULL OR m.ts > w.last_ts)
+GROUP BY u.user_id
+"""

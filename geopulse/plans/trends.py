@@ -18,6 +18,11 @@ def sender_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.sender_retention(history_messages(spark, tables_dir))
 
 
+def meetup_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For which days people in each county plan to meet, from the days that their messages name."""
+    return trends.meetup_calendar(history_messages(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect).
 WORD_TRENDS_SQL = CLASSIFIED_LINES_SQL + r"""
 , texts AS (SELECT ts, month, message FROM messages WHERE message IS NOT NULL),
@@ -46,3 +51,18 @@ SELECT ((first - 1) // 12 * 100 + (first - 1) % 12 + 1)::INT AS cohort, (number
   count(*)::BIGINT AS active, count(*) / size AS share
 FROM months JOIN firsts USING (sender_id) JOIN sizes USING (first) GROUP BY first, number, size
 """
+
+MEETUP_CALENDAR_SQL = CLASSIFIED_LINES_SQL + r"""
+, texts AS (
+  SELECT row_number() OVER () AS line, state, county, sender_id, ts::DATE AS day, regexp_extract_all(lower(message), '[\p{L}\p{M}\p{Nd}'']+') AS held
+  FROM messages WHERE message IS NOT NULL
+),
+ahead AS (SELECT *, unnest(range(0, 7))::INT AS days FROM texts),
+named AS (
+  SELECT *, day + days AS named FROM ahead
+  WHERE (days = 0 AND list_contains(held, 'today')) OR (days = 1 AND list_contains(held, 'tomorrow')) OR list_contains(held, lower(dayname(day + days)))
+)
+SELECT state, county, (year(named) * 10000 + month(named) * 100 + day(named))::INT AS date,
+  count(*)::BIGINT AS messages, count(DISTINCT sender_id)::BIGINT AS senders
+FROM named GROUP BY ALL
+"""

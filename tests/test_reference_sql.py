@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from frames import diff
-from geopulse.plans import analytics, corrections, counties, history, live, people, pipeline, reports, trends
+from geopulse.plans import analytics, corrections, counties, history, live, people, pipeline, reports, search, trends
 
 TABLES = ["message_lines", "stream_records", "users", "county_report", "county_codes", "phrases"]
 
@@ -73,6 +73,10 @@ CASES = [
     (corrections, "repair_locations", corrections.REPAIR_LOCATIONS_SQL),
     (trends, "word_trends", trends.WORD_TRENDS_SQL),
     (trends, "sender_retention", trends.SENDER_RETENTION_SQL),
+    (trends, "meetup_calendar", trends.MEETUP_CALENDAR_SQL),
+    (people, "missed_messages", people.MISSED_MESSAGES_SQL),
+    (counties, "messages_per_capita", counties.MESSAGES_PER_CAPITA_SQL),
+    (search, "search_messages", search.SEARCH_MESSAGES_SQL),
 ]
 
 
