@@ -17,7 +17,7 @@ from geopulse.operators import counties as K
 from geopulse.plans.history import DAILY_VIEW_SQL, MONTHLY_VIEW_SQL, classified_sql, rebuild_daily_view, rebuilt_store
 from geopulse.session import new_work_dir, table_path
 from geopulse.sources.topic import read_record_stream
-from geopulse.streaming import live, sinks, topped
+from geopulse.streaming import flooding, live, sinks, topped
 from geopulse.streaming.runner import drain, start_batches
 
 DEFAULT_CODE = "us-ca-001"
@@ -110,6 +110,14 @@ def live_vs_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.busier_than_usual(live.read_counts(spark, f"{work}/counts"), rebuild_daily_view(spark, tables_dir))
 
 
+def limit_flooders(spark: SparkSession, tables_dir: str, limit: int = 3, span_s: int = 300) -> DataFrame:
+    """Let only ``limit`` of each sender's live messages through within ``span_s`` seconds."""
+    work = new_work_dir(spark, "limit_flooders")
+    run_batches(spark, _records(spark, tables_dir), flooding.message_handler(f"{work}/messages"), work)
+    flooding.store_verdicts(spark, f"{work}/messages", f"{work}/verdicts", limit=limit, span_s=span_s)
+    return flooding.read_verdicts(spark, f"{work}/verdicts")
+
+
 def stream_late_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per five minutes of arrival: messages, late ones, early ones, worst lag."""
     work = new_work_dir(spark, "late_report")
