@@ -164,6 +164,29 @@ def held_out(fold: int = 7, rest: int = 2):
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % fold == rest, F.lit(False))
 
 
+def most_frequent(counts: DataFrame, n: int) -> pa.Table:
+    """The ``n`` most frequent words, ties to the smaller hash.
+
+    How many words have about each count, and how many of the tied ones each range of
+    hashes, shows where to cut. So no task sorts more than the words that are wanted.
+    """
+    level, place = F.floor(F.log("count") * 512), F.shiftright("hash", 48)
+    levels = counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)), F.min("count"), F.max("count")).orderBy(F.desc("level"))
+    above, wanted = 0, F.lit(True)
+    for cut, words, low, high in levels.collect():  # 512 for each factor e of the highest count
+        if above + words > n:
+            tied = F.lit(True)
+            if low == high:
+                places = counts.filter(level == cut).groupBy(place.alias("place")).agg(F.count(F.lit(1))).orderBy("place").collect()
+                last = np.searchsorted(np.cumsum([k for _, k in places]), n - above)
+                tied = place <= places[last][0]
+            wanted = (level > cut) | ((level == cut) & tied)
+            break
+        above += words
+    top = counts.filter(wanted).toArrow()
+    return top.take(np.lexsort((top.column("hash").to_numpy(), -top.column("count").to_numpy()))[:n])
+
+
 def score(docs: DataFrame) -> DataFrame:
     """Train on the documents that are not held out and score all of them.
 
@@ -172,7 +195,7 @@ def score(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", held_out().alias("held_out"), utf8(F.col("text")).alias("text"))
     training = texts.filter(~F.col("held_out"))
     counts = stored(word_counts(training), "word_counts")
-    top = counts.orderBy(F.desc("count"), "hash").limit(FREQUENT).toArrow()
+    top = most_frequent(counts, FREQUENT)
     hashes, seen = top.column("hash").to_numpy().view(np.uint64), top.column("count").to_numpy()
     hashes, seen = (hashes, seen) if len(hashes) else (np.array([END]), np.array([0]))
     own = np.full(len(hashes), -1)

@@ -149,6 +149,17 @@ def test_language_model_counts(docs, none):
     assert language_model.score(none).count() == 0
 
 
+def test_most_frequent_words_equal_a_full_sort(spark):
+    rng = random.Random(8)
+    rows = [(rng.getrandbits(64) - 2**63, rng.choice([1, 1, 2, 3, rng.randint(4, 5000)])) for _ in range(3000)]
+    counts = spark.createDataFrame(rows, "hash long, count long")
+    for n in (1, 30, 400, 1500, 2999, 3000, 5000):
+        top = language_model.most_frequent(counts, n)
+        got = list(zip(top.column("hash").to_pylist(), top.column("count").to_pylist(), strict=True))
+        assert got == sorted(rows, key=lambda r: (-r[1], r[0]))[:n]
+    assert language_model.most_frequent(counts.limit(0), 5).num_rows == 0
+
+
 def test_language_model_is_normalised():
     triples = np.random.default_rng(0).integers(0, 3, (129 * 129, 128)).astype(float)
     assert np.allclose((10.0 ** language_model.train(triples, steps=20)).sum(axis=1), 1, atol=1e-4)
