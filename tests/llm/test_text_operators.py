@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import sys
 import zlib
 from collections import Counter
 
@@ -110,6 +111,22 @@ def test_suffix_array_of_random_strings():
         assert suffixes.suffix_array(np.array(text, np.int16)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_sorting_takes_no_python_step_per_byte():
+    text, steps, usual = np.random.default_rng(4).integers(0, 4, 20_000).astype(np.int16), 0, sys.gettrace()
+
+    def count(*_):
+        nonlocal steps
+        steps += 1
+        return count
+
+    sys.settrace(count)
+    try:
+        suffixes.suffix_array(text)
+    finally:
+        sys.settrace(usual)
+    assert 0 < steps < 2_000
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicate_groups(docs, none, size):
     sets, group = {}, {i: i for i, _ in TEXTS}
