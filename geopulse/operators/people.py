@@ -134,7 +134,9 @@ def sender_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "last_start", F.coalesce("inner_last_start", F.when(F.col("first_new"), F.col("first_sec")))
     )
     days = days.withColumn("carry", F.max("last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
-    tagged = secs.join(days.select("sender_id", "day", "first_new", "carry"), ["sender_id", "day"])
+    # Both sides grow with the history, which the planner cannot tell from the size
+    # of compressed files: without the hints it would send one of them to the driver.
+    tagged = secs.join(days.select("sender_id", "day", "first_new", "carry").hint("merge"), ["sender_id", "day"])
     starts = F.when(F.col("prev_sec").isNull(), F.col("first_new")).otherwise(inner_start)
     running = F.max(F.when(starts, F.col("sec"))).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
     tagged = tagged.withColumn("session", F.coalesce(running, F.col("carry")))
@@ -148,7 +150,7 @@ def sender_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .groupBy("sender_id", "session")
         .agg(F.count(F.lit(1)).alias("counties"))
     )
-    return spans.join(places, ["sender_id", "session"]).select(
+    return spans.join(places.hint("merge"), ["sender_id", "session"]).select(
         "sender_id", "start_ts", "end_ts", "messages", "counties"
     )
 

@@ -55,3 +55,10 @@ def test_sessions_cross_midnight_and_match_brute_force(spark):
     }
     assert got == _brute([r for r in rows if r[0] is not None])
     assert got[(1, base)] == (base + dt.timedelta(minutes=20), 2, 2)
+
+
+def test_sessions_send_no_growing_table_to_the_driver(spark):
+    from geopulse.operators.people import sender_sessions
+
+    rows = spark.range(100).selectExpr("'s' AS state", "'c' AS county", "id % 7 AS sender_id", "timestamp_ntz'2015-01-01 00:00:00' + make_interval(0, 0, 0, 0, id) AS ts")
+    assert "Broadcast" not in sender_sessions(rows)._jdf.queryExecution().executedPlan().toString()
