@@ -60,12 +60,21 @@ def sender_retention(messages: DataFrame) -> DataFrame:
 
 
 def named_days(text: Column, ts: Column) -> Column:
-    """The different days that a text of time ``ts`` names: today, tomorrow, or the next such weekday."""
-    day, found = F.to_date(ts), words(text)
+    """The different days that a text of time ``ts`` names: today, tomorrow, or the next such weekday.
+
+    Only texts that hold such a name are split into words, and each only once: an
+    expression named several times in a generator would be computed as often.
+    """
+    day = F.to_date(ts)
     ahead = {"today": F.lit(0), "tomorrow": F.lit(1)}
     ahead |= {name: F.pmod(F.lit(i) - F.weekday(day), F.lit(7)) for i, name in enumerate(WEEKDAYS)}
-    days = [F.when(F.array_contains(found, name), F.date_add(day, days)) for name, days in ahead.items()]
-    return F.array_distinct(F.array_compact(F.array(*days)))
+
+    def named(found: Column) -> Column:
+        days = [F.when(F.array_contains(found, name), F.date_add(day, days)) for name, days in ahead.items()]
+        return F.array_distinct(F.array_compact(F.array(*days)))
+
+    found = F.when(F.lower(text).rlike("|".join(ahead)), words(text))
+    return F.transform(F.array(found), named)[0]
 
 
 def meetup_calendar(messages: DataFrame) -> DataFrame:

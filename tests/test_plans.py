@@ -66,3 +66,15 @@ def test_county_series_counts_one_county_only(spark, small_dir):
 
     plan = _plan(county_series_day(spark, small_dir, "us-ca-001"))
     assert plan.rindex("HashAggregate") < plan.index("= CA)")  # a plan prints inputs below what reads them
+
+
+def test_meetup_calendar_splits_each_text_once(spark):
+    from datetime import datetime
+
+    from geopulse.operators.trends import meetup_calendar
+
+    row = ("s", "c", 1, datetime(2015, 1, 1, 10), "Today or MONDAY, not fridays")
+    rows = spark.createDataFrame([row], "state string, county string, sender_id long, ts timestamp_ntz, message string")
+    found = meetup_calendar(rows)
+    assert sorted(r["date"] for r in found.collect()) == [20150101, 20150105]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
