@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.keys import day_key, epoch_seconds_ntz
-from geopulse.session import checkpoint_root
+from geopulse.session import checkpoint_root, new_work_dir
 
 LOCATION = ("state", "county")
 
@@ -162,8 +162,13 @@ def missed_messages(messages: DataFrame, users: DataFrame) -> DataFrame:
     writers to the second of their last message: whoever wrote later than a user did has
     a last message after theirs. The sums after a second are those of later days plus
     those of the rest of its day, so no window holds more than a day of one county.
+
+    The messages are needed several times, so what is used of them is stored first.
     """
-    checkpoint_root(messages.sparkSession)
+    spark = messages.sparkSession
+    sent, path = messages.select(*LOCATION, "sender_id", "ts"), new_work_dir(spark, "sent_messages")
+    sent.write.parquet(path)
+    messages = spark.read.schema(sent.schema).parquet(path)
     senders = messages.groupBy(*LOCATION, "sender_id").agg(F.max("ts").alias("last_ts")).checkpoint()
     known = senders.filter(F.col("sender_id").isNotNull())
     wrote = known.groupBy(F.col("sender_id").alias("user_id")).agg(F.max("last_ts").alias("last_ts"))
@@ -183,7 +188,7 @@ def missed_messages(messages: DataFrame, users: DataFrame) -> DataFrame:
     days = days.select(*LOCATION, "day", *(F.coalesce(F.sum(c).over(later), none).alias(f"{c}_later") for c in ("missed", "writers")))
     rest = Window.partitionBy(*LOCATION, "day").orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, -1)
     after = moments.select(*LOCATION, "day", "second", *(F.coalesce(F.sum(c).over(rest), none).alias(c) for c in ("missed", "writers")))
-    after = after.join(days, [*LOCATION, "day"]).select(*LOCATION, "second", *((F.col(c) + F.col(f"{c}_later")).alias(c) for c in ("missed", "writers")))
+    after = after.join(days.hint("merge"), [*LOCATION, "day"]).select(*LOCATION, "second", *((F.col(c) + F.col(f"{c}_later")).alias(c) for c in ("missed", "writers")))
 
     newest = senders.groupBy(*LOCATION).agg(F.max("last_ts").alias("newest_ts"))
     found = homes.join(after.filter("missed > 0"), [*LOCATION, "second"]).join(newest, list(LOCATION))

@@ -78,3 +78,21 @@ def test_meetup_calendar_splits_each_text_once(spark):
     found = meetup_calendar(rows)
     assert sorted(r["date"] for r in found.collect()) == [20150101, 20150105]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_missed_messages_read_the_messages_once(spark):
+    from pyspark.sql import functions as F
+
+    from geopulse.operators.people import missed_messages
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(_) -> bool:
+        read.add(1)
+        return True
+
+    rows = spark.range(30).selectExpr("'s' AS state", "'c' AS county", "id % 3 AS sender_id", "timestamp_ntz'2015-01-01 00:00:00' + make_interval(0, 0, 0, 0, id) AS ts")
+    users = spark.range(4).selectExpr("id AS user_id", "'s' AS state", "'c' AS county")
+    found = missed_messages(rows.filter(F.udf(count, "boolean")("ts")), users).collect()
+    assert {r["user_id"]: (r["missed"], r["writers"]) for r in found} == {0: (2, 2), 1: (1, 1), 3: (30, 3)}
+    assert read.value == 30
