@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.operators import views
@@ -24,15 +24,20 @@ from geopulse.sources.lines import in_flight
 from geopulse.streaming import state
 
 
+def may_name(value: Column, ids: list[int]) -> Column:
+    """Whether a line has one of ``ids`` as the whole number after a colon."""
+    numbers = "|".join(str(abs(i)) for i in ids)
+    return value.rlike(rf":[ \t\r\n]*-?(?:{numbers})(?![0-9])") if ids else F.lit(False)
+
+
 def names_user(lines: DataFrame, ids: Iterable[int]) -> DataFrame:
     """``lines`` with ``named``: whether a line is a JSON object whose creator or sender is one of ``ids``.
 
     Numbers in message texts and ids written as strings do not count. Only lines that
-    hold the digits of an id are parsed.
+    may name a user are parsed.
     """
     ids = sorted({int(i) for i in ids})
-    digits = F.col("value").rlike("|".join(str(abs(i)) for i in ids)) if ids else F.lit(False)
-    parsed = classify(lines.withColumn("_asked", F.when(digits, F.col("value"))), "_asked", extra=["user_ids"])
+    parsed = classify(lines.withColumn("_asked", F.when(may_name(F.col("value"), ids), F.col("value"))), "_asked", extra=["user_ids"])
     wanted = F.array(*(F.lit(i).cast("bigint") for i in ids)).cast("array<bigint>")
     return parsed.select(*lines.columns, F.coalesce(F.arrays_overlap("user_ids", wanted), F.lit(False)).alias("named"))
 

@@ -119,3 +119,13 @@ def test_recovered_messages_count_once_under_their_county(spark, tmp_root):
     assert [r["count"] for r in ross] == [8]
     views.rebuild_store(lines, store)
     assert _rows(views.read_store(spark, store)) == counted
+
+
+def test_only_lines_that_may_name_a_user_are_parsed(spark):
+    from geopulse.operators.erasure import may_name
+
+    # Lines made up for the test.
+    asked = ['{"creatorID":42}', '{"senderID" : \t42 , "rank":1}', '{"sender_id":-42}']
+    others = ['{"creatorID":420}', '{"creatorID":142}', '{"timestamp":[2015,1,2,3,4,42]}', '{"message":"42"}']
+    rows = spark.createDataFrame([(line,) for line in asked + others], "value string")
+    assert {r["value"] for r in rows.filter(may_name(rows["value"], [7, 42])).collect()} == set(asked)
