@@ -88,3 +88,12 @@ def test_live_sender_first(spark):
     df = spark.createDataFrame([(both,)], "value string")
     assert classify(df).first()["sender_id"] == 1
     assert classify(df, live_sender_first=True).first()["sender_id"] == 2
+
+
+def test_each_field_is_looked_up_once(spark):
+    from geopulse.operators.decode import classify
+
+    # A line made up for the test.
+    lines = spark.createDataFrame([('{"state":"s","county":"c","timestamp":[2015,1,2,3,4,5]}',)], "value string")
+    plan = classify(lines).select("state", "county", "ts", "reason")._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$[0].{name},") for name in ("state", "county", "timestamp")] == [1, 1, 1]
